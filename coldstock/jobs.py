@@ -322,3 +322,104 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 FACT_COLUMNS = schemas.FACT_NAMES
+
+
+# Jobs that write: each uses a fresh folder of the session's scratch area.
+
+RUN_TIME = "2026-01-01 00:00:00"
+
+
+def _warehouse(spark: SparkSession, name: str):
+    from coldstock.session import new_run_folder
+    from coldstock.sinks.warehouse import Warehouse
+
+    return Warehouse(new_run_folder(spark, name))
+
+
+def fact_partition_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact by cut-off into an empty folder and summarise what reads back."""
+    from coldstock.sinks import warehouse as W
+
+    wh = _warehouse(spark, "fact_partition_write")
+    W.write_fact_partitions(_fact(spark, root), wh.fact_path)
+    back = W.read_fact_history(spark, wh.fact_path)
+    return back.groupBy("fecha_corte").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_distinct("source_file").alias("archivos"),
+        F.min("source_file").alias("source_file"),
+    )
+
+
+def fact_history_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact by cut-off, then read the whole history back from its partitions."""
+    from coldstock.sinks import warehouse as W
+
+    wh = _warehouse(spark, "fact_history_scan")
+    W.write_fact_partitions(_fact(spark, root), wh.fact_path)
+    return W.read_fact_history(spark, wh.fact_path)
+
+
+def review_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one review folder per cut-off and return what reading them back gives."""
+    from coldstock.sinks import warehouse as W
+
+    wh = _warehouse(spark, "review_export")
+    W.write_review_export(batch(spark, root).clean, wh.review_path)
+    return W.read_review_export(spark, wh.review_path)
+
+
+def dimension_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact, rebuild the four dimensions from it, return their row counts."""
+    from coldstock.sinks import warehouse as W
+
+    wh = _warehouse(spark, "dimension_rebuild")
+    W.write_fact_partitions(_fact(spark, root), wh.fact_path)
+    history = W.read_fact_history(spark, wh.fact_path)
+    W.rebuild_dimensions(history, tables.chamber_capacity(spark, root), wh)
+    return W.dimension_row_counts(spark, wh)
+
+
+def _load_run(spark: SparkSession, root: str, name: str, force: bool = False):
+    from coldstock.plans.load import LoadRun, seed_ledger
+
+    wh = _warehouse(spark, name)
+    seed_ledger(tables.load_ledger(spark, root), wh)
+    return LoadRun(spark, Landing.from_tables(spark, root), wh,
+                   tables.chamber_capacity(spark, root), RUN_TIME, force=force)
+
+
+def incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load every pending report into a warehouse seeded with the given ledger."""
+    return _load_run(spark, root, "incremental_load").run()
+
+
+def forced_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Reload every discovered report regardless of the ledger."""
+    return _load_run(spark, root, "forced_reload", force=True).run()
+
+
+def ledger_append(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ledger after an incremental run: earlier rows plus this run's."""
+    from coldstock.sources.ledger import read_ledger
+
+    run = _load_run(spark, root, "ledger_append")
+    run.run()
+    return read_ledger(spark, run.warehouse.ledger_path)
+
+
+def interrupted_load_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a load after its data writes, rerun it, and compare with one clean run.
+
+    Returns one row per table: rows after recovery, rows after an uninterrupted
+    run, and whether both hold the same rows.
+    """
+    from coldstock.plans.load import LoadRun, compare_warehouses
+
+    stopped = _load_run(spark, root, "recovery_stopped")
+    if stopped.has_work():
+        stopped.write_data()
+    recovered = LoadRun(spark, stopped.landing, stopped.warehouse, stopped.capacity, RUN_TIME)
+    recovered.run()
+    clean = _load_run(spark, root, "recovery_reference")
+    clean.run()
+    return compare_warehouses(spark, recovered.warehouse, clean.warehouse)

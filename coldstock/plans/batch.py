@@ -25,13 +25,16 @@ class ReportBatch:
 
     ``attempted``, when given, restricts the batch to those discovered reports
     (``path, source_file``); by default every discovered report is attempted.
+    ``verdicts``, when given, are already materialised verdicts of the same
+    reports, reused instead of judging them again.
     """
 
     def __init__(self, landing: Landing, rules: Rules = DEFAULT_RULES,
-                 attempted: DataFrame | None = None):
+                 attempted: DataFrame | None = None, verdicts: DataFrame | None = None):
         self.landing = landing
         self.rules = rules
         self._attempted = attempted
+        self._verdicts = verdicts
 
     @cached_property
     def discovered(self) -> DataFrame:
@@ -66,6 +69,8 @@ class ReportBatch:
 
     @cached_property
     def verdicts(self) -> DataFrame:
+        if self._verdicts is not None:
+            return self._verdicts
         return validation.file_verdicts(self.gates)
 
     @cached_property
