@@ -423,3 +423,37 @@ def interrupted_load_recovery(spark: SparkSession, root: str) -> DataFrame:
     clean = _load_run(spark, root, "recovery_reference")
     clean.run()
     return compare_warehouses(spark, recovered.warehouse, clean.warehouse)
+
+
+# Streaming: the input tables are read as file streams by one streaming loader.
+
+def _streamed(spark: SparkSession, root: str, name: str):
+    from coldstock.session import new_run_folder
+    from coldstock.streaming.ingest import StreamingLoader, file_streams
+
+    loader = StreamingLoader(spark, new_run_folder(spark, name), RUN_TIME)
+    query = loader.start(*file_streams(spark, root), available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return loader
+
+
+def streaming_report_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot fact kept current by the streaming loader, after all input arrived."""
+    fact_rows = _streamed(spark, root, "streaming_report_ingest").fact()
+    return fact_rows.select(
+        "snapshot_row_id", "fecha_corte", "source_file", "source_row_num", "producto_key",
+        "cliente_key", "ubicacion_key", "cantidad_cajas", "toneladas",
+    )
+
+
+def streaming_stock_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per cut-off and warehouse totals kept current by the streaming loader."""
+    return _streamed(spark, root, "streaming_stock_totals").totals()
+
+
+def streaming_file_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per discovered report, emitted once by the streaming loader."""
+    loader = _streamed(spark, root, "streaming_file_verdicts")
+    return loader.verdicts().select("path", "source_file", "estado", "fecha_archivo", "observacion")
