@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from coldstock.rules import DEFAULT_RULES, Rules
 
-# Leading or trailing white space, Unicode-aware so that the no-break space counts.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Any white-space run, Unicode-aware.
-_ANY_SPACE = r"(?U)\s+"
+# Unicode white space (the White_Space property): ASCII controls 9-13, space,
+# next line, no-break space, ogham space, en quad to hair space, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A plain decimal number: sign, digits with optional decimals or .digits, exponent.
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -30,12 +34,12 @@ def col_(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Trim white space, no-break space included; null stays null."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def remove_spaces(c: str | Column) -> Column:
     """Remove every white-space character, inner ones included."""
-    return F.regexp_replace(col_(c), _ANY_SPACE, "")
+    return F.translate(col_(c), WHITE_SPACE, "")
 
 
 def number(c: str | Column) -> Column:
@@ -72,9 +76,19 @@ def has_code(codigo: str | Column, rules: Rules = DEFAULT_RULES) -> Column:
     return F.coalesce(t.isNotNull() & ~t.isin(*rules.no_code_tokens), F.lit(False))
 
 
+def location_parts(ubicacion: str | Column) -> Column:
+    """The trimmed location split on commas (an array; null for a null location)."""
+    return F.split(strip(ubicacion), ",")
+
+
 def location_part(ubicacion: str | Column, i: int) -> Column:
     """The i-th (0-based) comma-separated part of the trimmed location, trimmed."""
-    return strip(F.get(F.split(strip(ubicacion), ","), i))
+    return part(location_parts(ubicacion), i)
+
+
+def part(parts: str | Column, i: int) -> Column:
+    """The i-th (0-based) element of a split location, trimmed; null when absent."""
+    return strip(F.get(col_(parts), i))
 
 
 def tonnes_sum(c: str | Column) -> Column:

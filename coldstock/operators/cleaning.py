@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from coldstock import schemas
 from coldstock.functions import classify as C
 from coldstock.functions.dates import day_first_date
-from coldstock.functions.text import as_long, box_count, has_code, location_part, number, strip, tonnes
+from coldstock.functions.text import (
+    as_long,
+    box_count,
+    has_code,
+    location_parts,
+    number,
+    part,
+    strip,
+    tonnes,
+)
 from coldstock.rules import DEFAULT_RULES, Rules
 
 
@@ -43,13 +52,14 @@ def parse_dates(rows: DataFrame) -> DataFrame:
 
 def split_location(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Labelled chamber and numeric rack, level and position of every line."""
-    return rows.select(
+    split = rows.select("source_file", "sheet_row", location_parts("ubicacion").alias("_p"))
+    return split.select(
         "source_file",
         "sheet_row",
-        C.chamber_label(location_part("ubicacion", 0), rules).alias("camara"),
-        number(location_part("ubicacion", 1)).alias("rack"),
-        number(location_part("ubicacion", 2)).alias("nivel"),
-        number(location_part("ubicacion", 3)).alias("posicion"),
+        C.chamber_label(part("_p", 0), rules).alias("camara"),
+        number(part("_p", 1)).alias("rack"),
+        number(part("_p", 2)).alias("nivel"),
+        number(part("_p", 3)).alias("posicion"),
     )
 
 
@@ -93,7 +103,7 @@ def clean_lines(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Output: ``source_file``, ``sheet_row`` and the 17 clean columns. Repeated
     lines stay.
     """
-    kept = kept_lines(rows, rules)
+    kept = kept_lines(rows, rules).select("*", location_parts("ubicacion").alias("_p"))
     staged = kept.select(
         "source_file",
         "sheet_row",
@@ -101,10 +111,10 @@ def clean_lines(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         strip("empresa").alias("cliente"),
         C.warehouse_name("almacen_raw", rules).alias("almacen"),
         C.stock_status("almacen_raw", rules).alias("estado_producto"),
-        C.chamber_label(location_part("ubicacion", 0), rules).alias("camara"),
-        as_long(number(location_part("ubicacion", 1))).alias("rack"),
-        as_long(number(location_part("ubicacion", 2))).alias("nivel"),
-        as_long(number(location_part("ubicacion", 3))).alias("posicion"),
+        C.chamber_label(part("_p", 0), rules).alias("camara"),
+        as_long(number(part("_p", 1))).alias("rack"),
+        as_long(number(part("_p", 2))).alias("nivel"),
+        as_long(number(part("_p", 3))).alias("posicion"),
         strip("codigo").alias("codigo"),
         as_long(box_count("cantidad")).alias("cantidad_cajas"),
         tonnes(number("peso_kg")).alias("toneladas"),

@@ -39,18 +39,14 @@ def bucket_offsets(kept_counts: DataFrame) -> DataFrame:
 def number_lines(clean: DataFrame, kept_counts: DataFrame) -> DataFrame:
     """Add ``source_row_num``: 1 + the line's position among its report's kept rows.
 
-    The rows are range-partitioned by (cut-off, report, bucket): the window's
-    clustering is satisfied by that one exchange, a large report spreads over
-    several tasks, and each task holds few cut-offs, so partitioned writes
-    downstream open few files per task.
+    One hash exchange on (report, bucket) serves both the offsets join and the
+    window, and each window partition holds at most one bucket of sheet rows.
     """
     offsets = bucket_offsets(kept_counts)
-    keys = ("fecha_corte", "source_file", "bucket")
-    in_bucket = Window.partitionBy(*keys).orderBy("sheet_row")
+    in_bucket = Window.partitionBy("source_file", "bucket").orderBy("sheet_row")
     return (
         clean.withColumn("bucket", row_bucket())
         .join(offsets, ["source_file", "bucket"])
-        .repartitionByRange(*keys)
         .withColumn("source_row_num", F.row_number().over(in_bucket) + F.col("offset") + 1)
         .drop("bucket", "offset")
     )

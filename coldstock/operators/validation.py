@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from coldstock import rules as R
 from coldstock.functions.dates import update_date
-from coldstock.functions.text import box_count, has_code, is_whole_long, location_part, number
+from coldstock.functions.text import box_count, has_code, is_whole_long, location_parts, number, part
 from coldstock.rules import DEFAULT_RULES, Rules
 
-# Sheet rows per bucket: the unit of parallelism inside one report.
-ROW_BUCKET = 1 << 16
+# Sheet rows per bucket: the unit of parallelism inside one report. One bucket
+# holds as many rows as one spreadsheet can (1,048,576), so a report that is far
+# larger than any workbook still spreads over many tasks.
+ROW_BUCKET = 1 << 20
 
 # Checked cells for negatives, in report order: (column label, raw column, parser).
 NEGATIVE_COLUMNS = ("Cantidad", "Presentación", "Rack", "Nivel", "Posición")
@@ -32,13 +34,14 @@ def row_bucket(sheet_row: str | Column = "sheet_row") -> Column:
 
 def checked_numbers(rows: DataFrame) -> DataFrame:
     """Rows with the five numbers that the negative and whole-number gates check."""
-    return rows.select(
-        "*",
+    split = rows.select("*", location_parts("ubicacion").alias("_partes"))
+    return split.select(
+        *rows.columns,
         box_count("cantidad").alias("_cantidad"),
         number("peso_kg").alias("_peso"),
-        number(location_part("ubicacion", 1)).alias("_rack"),
-        number(location_part("ubicacion", 2)).alias("_nivel"),
-        number(location_part("ubicacion", 3)).alias("_posicion"),
+        number(part("_partes", 1)).alias("_rack"),
+        number(part("_partes", 2)).alias("_nivel"),
+        number(part("_partes", 3)).alias("_posicion"),
     )
 
 
