@@ -141,8 +141,9 @@ numbered AS (
   SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY sheet_row) + 1 AS source_row_num
   FROM clean
 ),
-fact AS (
+keyed AS (
   SELECT
+    sheet_row,
     fecha_corte, cliente, almacen, estado_producto, camara, rack, nivel, posicion, codigo, cantidad_cajas,
     toneladas, lote, fecha_fabricacion, fecha_caducidad, producto, presentacion, tipo_produccion,
     strftime(fecha_corte, '%Y%m%d') AS fecha_key,
@@ -162,4 +163,11 @@ fact AS (
     CAST(source_row_num AS BIGINT) AS source_row_num,
     sha1(strftime(fecha_corte, '%Y-%m-%d') || '|' || source_file || '|' || CAST(source_row_num AS VARCHAR)) AS snapshot_row_id
   FROM numbered
+),
+fact AS (
+  SELECT fecha_corte, cliente, almacen, estado_producto, camara, rack, nivel, posicion, codigo, cantidad_cajas,
+    toneladas, lote, fecha_fabricacion, fecha_caducidad, producto, presentacion, tipo_produccion, fecha_key,
+    cliente_key, producto_key, ubicacion_key, almacen_grupo, tipo_ubicacion, pallets, source_file, source_row_num,
+    snapshot_row_id
+  FROM keyed
 )
