@@ -220,8 +220,7 @@ def slot_turnover(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
-    f = _fact(spark, root)
-    return A.star_join(f, dimensions.dim_date(f), _slots(spark, root))
+    return A.star_join(_fact(spark, root), _slots(spark, root))
 
 
 def external_stock_share(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,20 @@ from coldstock.rules import DEFAULT_RULES, Rules
 _TONNES_DEC = "decimal(20,2)"
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a small aggregate that several branches of one report read.
+
+    Catalyst rewrites each branch differently (inferred filters, pruned
+    columns), so branches would otherwise rebuild the whole fact. The
+    aggregate is written once to the cluster's checkpoint folder and read back
+    by every branch; it is bounded by cut-offs times grid members, not by rows.
+    """
+    from coldstock.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def measures() -> list[Column]:
     """Pallets (rows), boxes and exact tonnes; sums are null when every value is."""
     return [
@@ -85,8 +99,9 @@ def stock_rollup(fact: DataFrame) -> DataFrame:
 def cutoffs(fact: DataFrame) -> DataFrame:
     """Distinct cut-off dates with the previous one (``fecha_anterior``).
 
-    The window orders one row per cut-off date, so it is bounded by the number
-    of snapshots, not by fact rows.
+    ``fact`` may be any frame with ``fecha_corte`` holding every cut-off (the
+    fact, or an aggregate of it). The window orders one row per cut-off date,
+    so it is bounded by the number of snapshots, not by fact rows.
     """
     dates = fact.select("fecha_corte").distinct()
     return dates.withColumn(
@@ -102,27 +117,33 @@ def cutoff_gaps(fact: DataFrame, cadence_days: int = 7) -> DataFrame:
     )
 
 
-def _home_on_grid(fact: DataFrame, slots: DataFrame) -> DataFrame:
-    """Distinct (cut-off, slot) pairs holding home-warehouse stock on the grid.
+def _held(fact: DataFrame) -> DataFrame:
+    """Distinct (cut-off, slot key, warehouse) of the fact, every cut-off included.
 
-    Pairs are de-duplicated before they shuffle, so a slot with many pallets
-    costs one row. The grid is generated from the fixed capacity table, so its
-    size is bounded by the building and it is broadcast.
+    Pairs are de-duplicated map-side before they shuffle, so a slot with many
+    pallets costs one row, and every later branch reads this one exchange
+    instead of rebuilding the fact.
+    """
+    return shared(fact.select("fecha_corte", "ubicacion_key", "almacen").distinct())
+
+
+def _home_on_grid(held: DataFrame, slots: DataFrame) -> DataFrame:
+    """Held (cut-off, slot) pairs of the slot's own warehouse on the grid.
+
+    The grid is generated from the fixed capacity table, so its size is
+    bounded by the building and it is broadcast.
     """
     grid = F.broadcast(slots.select("ubicacion_key", "almacen", "camara", "nivel"))
-    held = fact.filter(F.col("ubicacion_key").isNotNull()).select(
-        "fecha_corte", "ubicacion_key", "almacen"
-    ).distinct()
-    return held.join(grid, ["ubicacion_key", "almacen"])
+    return held.filter(F.col("ubicacion_key").isNotNull()).join(grid, ["ubicacion_key", "almacen"])
 
 
-def _cutoff_frame(fact: DataFrame, members: DataFrame) -> DataFrame:
+def _cutoff_frame(dates_source: DataFrame, members: DataFrame) -> DataFrame:
     """Every (cut-off, member) pair: the output grain of coverage reports.
 
     Both sides are dimension-sized: distinct cut-off dates and grid members
     (chambers or chamber levels of the fixed capacity table).
     """
-    dates = fact.select("fecha_corte").distinct()
+    dates = dates_source.select("fecha_corte").distinct()
     return dates.crossJoin(F.broadcast(members))
 
 
@@ -133,11 +154,12 @@ def slot_occupancy(fact: DataFrame, slots: DataFrame) -> DataFrame:
     carries its key; external stock under a home key does not occupy it.
     Chambers without stock appear with zero occupied slots.
     """
+    held = _held(fact)
     capacity = slots.groupBy("camara").agg(F.count(F.lit(1)).alias("slots"))
-    occupied = _home_on_grid(fact, slots).groupBy("fecha_corte", "camara").agg(
+    occupied = _home_on_grid(held, slots).groupBy("fecha_corte", "camara").agg(
         F.count(F.lit(1)).alias("ocupados")
     )
-    frame = _cutoff_frame(fact, capacity)
+    frame = _cutoff_frame(held, capacity)
     out = frame.join(occupied, ["fecha_corte", "camara"], "left").withColumn(
         "ocupados", F.coalesce("ocupados", F.lit(0)).cast("long")
     )
@@ -153,11 +175,12 @@ def slot_occupancy(fact: DataFrame, slots: DataFrame) -> DataFrame:
 
 def level_occupancy(fact: DataFrame, slots: DataFrame) -> DataFrame:
     """Per cut-off, chamber and level: grid slots and occupied slots."""
+    held = _held(fact)
     capacity = slots.groupBy("camara", "nivel").agg(F.count(F.lit(1)).alias("slots"))
-    occupied = _home_on_grid(fact, slots).groupBy("fecha_corte", "camara", "nivel").agg(
+    occupied = _home_on_grid(held, slots).groupBy("fecha_corte", "camara", "nivel").agg(
         F.count(F.lit(1)).alias("ocupados")
     )
-    frame = _cutoff_frame(fact, capacity)
+    frame = _cutoff_frame(held, capacity)
     return frame.join(occupied, ["fecha_corte", "camara", "nivel"], "left").select(
         "fecha_corte",
         "camara",
@@ -201,43 +224,35 @@ def slot_customer_conflicts(fact: DataFrame, slots: DataFrame, rules: Rules = DE
 def slot_turnover(fact: DataFrame, slots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Slots that kept, changed, emptied or newly received product between cut-offs.
 
-    Product sets are compared exactly without collecting them: with A the set
-    now and B the set before, A = B exactly when |A| = |B| = |A ∩ B|. The
-    intersection is an equi-join of distinct (slot, product) pairs.
+    Product sets are compared exactly without collecting them: each slot's
+    products now and at the previous cut-off are tagged and grouped by
+    (cut-off, slot, product); with A the set now and B the set before, A = B
+    exactly when |A| = |B| = |A ∩ B|. Every branch reads one de-duplicated
+    exchange of (cut-off, slot, warehouse, product).
     """
+    base = shared(fact.select("fecha_corte", "ubicacion_key", "almacen", "producto_key").distinct())
     grid = F.broadcast(slots.select("ubicacion_key", "almacen"))
-    contents = (
-        fact.select("fecha_corte", "ubicacion_key", "almacen", "producto_key")
-        .join(grid, ["ubicacion_key", "almacen"], "left_semi")
-        .select("fecha_corte", "ubicacion_key", "producto_key")
-        .distinct()
+    contents = base.join(grid, ["ubicacion_key", "almacen"], "left_semi").select(
+        "fecha_corte", "ubicacion_key", "producto_key"
     )
-    pairs = cutoffs(fact).filter(F.col("fecha_anterior").isNotNull())
-    sizes = contents.groupBy("fecha_corte", "ubicacion_key").agg(F.count(F.lit(1)).alias("n"))
-    now = sizes.join(F.broadcast(pairs), "fecha_corte").select(
-        "fecha_corte", "ubicacion_key", F.col("n").alias("n_ahora")
+    pairs = F.broadcast(cutoffs(base).filter(F.col("fecha_anterior").isNotNull()))
+    now = contents.join(pairs.select("fecha_corte"), "fecha_corte").select(
+        "fecha_corte", "ubicacion_key", "producto_key", F.lit(1).alias("_ahora"),
+        F.lit(0).alias("_antes"),
     )
-    before = sizes.join(
-        F.broadcast(pairs.select(F.col("fecha_corte").alias("_sig"),
-                                 F.col("fecha_anterior").alias("fecha_corte"))),
+    before = contents.join(
+        pairs.select(F.col("fecha_corte").alias("_sig"), F.col("fecha_anterior").alias("fecha_corte")),
         "fecha_corte",
-    ).select(F.col("_sig").alias("fecha_corte"), "ubicacion_key", F.col("n").alias("n_antes"))
-    shared_now = contents.join(F.broadcast(pairs), "fecha_corte")
-    shared = shared_now.alias("a").join(
-        contents.alias("b"),
-        (F.col("a.fecha_anterior") == F.col("b.fecha_corte"))
-        & (F.col("a.ubicacion_key") == F.col("b.ubicacion_key"))
-        & (F.col("a.producto_key") == F.col("b.producto_key")),
-    ).groupBy(F.col("a.fecha_corte").alias("fecha_corte"),
-              F.col("a.ubicacion_key").alias("ubicacion_key")).agg(
-        F.count(F.lit(1)).alias("n_comun")
-    )
-    per_slot = (
-        now.join(before, ["fecha_corte", "ubicacion_key"], "full")
-        .join(shared, ["fecha_corte", "ubicacion_key"], "left")
-    )
-    a, b = F.coalesce("n_ahora", F.lit(0)), F.coalesce("n_antes", F.lit(0))
-    c = F.coalesce("n_comun", F.lit(0))
+    ).select(F.col("_sig").alias("fecha_corte"), "ubicacion_key", "producto_key",
+             F.lit(0).alias("_ahora"), F.lit(1).alias("_antes"))
+    per_product = now.unionByName(before).groupBy("fecha_corte", "ubicacion_key", "producto_key").agg(
+        F.max("_ahora").alias("a"), F.max("_antes").alias("b")
+    )
+    per_slot = per_product.groupBy("fecha_corte", "ubicacion_key").agg(
+        F.sum("a").alias("n_ahora"), F.sum("b").alias("n_antes"),
+        F.count_if((F.col("a") == 1) & (F.col("b") == 1)).alias("n_comun"),
+    )
+    a, b, c = F.col("n_ahora"), F.col("n_antes"), F.col("n_comun")
     same = (a > 0) & (b > 0) & (a == b) & (b == c)
     counts = per_slot.groupBy("fecha_corte").agg(
         F.count_if(same).alias("iguales"),
@@ -327,10 +342,10 @@ def lot_trace(fact: DataFrame) -> DataFrame:
 def stock_change_between_cutoffs(fact: DataFrame) -> DataFrame:
     """Per product: pallets and tonnes at each cut-off against the previous one."""
     t = F.col("toneladas").try_cast(_TONNES_DEC)
-    per = fact.groupBy("fecha_corte", "producto_key").agg(
+    per = shared(fact.groupBy("fecha_corte", "producto_key").agg(
         F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(t), F.lit(0).cast(_TONNES_DEC)).alias("t")
-    )
-    pairs = F.broadcast(cutoffs(fact).filter(F.col("fecha_anterior").isNotNull()))
+    ))
+    pairs = F.broadcast(cutoffs(per).filter(F.col("fecha_anterior").isNotNull()))
     now = per.join(pairs, "fecha_corte").select(
         "fecha_corte", "fecha_anterior", "producto_key", F.col("p").alias("pallets"),
         F.col("t").alias("toneladas"),
@@ -363,10 +378,10 @@ def monthly_average_stock(fact: DataFrame) -> DataFrame:
     """Average per month and warehouse of cut-off totals (never a sum of snapshots)."""
     t = F.col("toneladas").try_cast(_TONNES_DEC)
     month = F.date_format("fecha_corte", "yyyy-MM")
-    per = fact.groupBy("fecha_corte", "almacen").agg(
+    per = shared(fact.groupBy("fecha_corte", "almacen").agg(
         F.count(F.lit(1)).alias("p"), F.coalesce(F.sum(t), F.lit(0).cast(_TONNES_DEC)).alias("t")
-    ).withColumn("anio_mes", month)
-    cortes = fact.select("fecha_corte").distinct().groupBy(month.alias("anio_mes")).agg(
+    ).withColumn("anio_mes", month))
+    cortes = per.select("fecha_corte", "anio_mes").distinct().groupBy("anio_mes").agg(
         F.count(F.lit(1)).alias("cortes")
     )
     sums = per.groupBy("anio_mes", "almacen").agg(F.sum("p").alias("p"), F.sum("t").alias("t"))
@@ -422,17 +437,23 @@ def approx_expiry_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
              F.col("_q")[1].cast("double").alias("p90"))
 
 
-def star_join(fact: DataFrame, dim_date: DataFrame, dim_slot: DataFrame) -> DataFrame:
+def star_join(fact: DataFrame, dim_slot: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
     """Fact rows with date and slot attributes; exactly one output row per fact row.
 
     Both dimensions are unique on their join key (one row per date, one per
-    slot), so left joins cannot fan out. Customer and product keys are not
-    unique in their dimensions and are not joined.
+    slot), so left joins cannot fan out. Date attributes are pure functions of
+    the date: without a stored date dimension they are computed in line, which
+    gives the same values without a second pass over the fact. Customer and
+    product keys are not unique in their dimensions and are not joined.
     """
-    dates = F.broadcast(dim_date.select(F.col("fecha").alias("fecha_corte"), "anio", "mes_numero",
-                                        "trimestre", "semana"))
+    if dim_date is None:
+        dated = fact.select("*", *[c for c in date_attributes("fecha_corte")])
+    else:
+        dates = F.broadcast(dim_date.select(F.col("fecha").alias("fecha_corte"), "anio",
+                                            "mes_numero", "trimestre", "semana"))
+        dated = fact.join(dates, "fecha_corte", "left")
     grid = F.broadcast(dim_slot.select("ubicacion_key", "camara_orden", "es_operativa"))
-    return fact.join(dates, "fecha_corte", "left").join(grid, "ubicacion_key", "left").select(
+    return dated.join(grid, "ubicacion_key", "left").select(
         "snapshot_row_id", "fecha_corte", "cliente_key", "producto_key", "ubicacion_key", "anio",
         "mes_numero", "trimestre", "semana", "camara_orden", "es_operativa", "pallets",
         "cantidad_cajas", "toneladas",
