@@ -53,8 +53,8 @@ class Warehouse:
 def write_fact_partitions(fact: DataFrame, path: str) -> None:
     """Replace the partitions of the cut-offs present in ``fact``; keep all others.
 
-    Rows arrive clustered by cut-off from the numbering step, so each task
-    writes few partition folders.
+    Rows arrive hash-partitioned by (report, bucket) from the numbering step,
+    and a report has one cut-off, so a task writes one folder per report it holds.
     """
     (
         fact.select(*schemas.FACT_NAMES)
@@ -110,19 +110,21 @@ def dimension_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def write_review_export(clean: DataFrame, path: str) -> None:
+def write_review_export(clean: DataFrame, path: str, order: str = "sheet_row") -> None:
     """One CSV folder per cut-off (``archivo=inventario_DD-MM-YYYY``), display headers.
 
-    Only the folders of the cut-offs written are replaced. Rows are range
-    partitioned by (archivo, sheet_row), so a large report spreads over many
+    Only the folders of the cut-offs written are replaced. ``order`` is the
+    sheet-order column (``sheet_row`` of clean lines, or ``source_row_num`` of
+    fact rows, which numbers kept lines in sheet order). Rows are range
+    partitioned by (archivo, order), so a large report spreads over many
     tasks and its part files, read in name order, follow sheet order.
     """
     named = clean.withColumn(
         "archivo", F.concat(F.lit("inventario_"), F.date_format("fecha_corte", "dd-MM-yyyy"))
     )
     out = (
-        named.repartitionByRange("archivo", "sheet_row")
-        .sortWithinPartitions("archivo", "sheet_row")
+        named.repartitionByRange("archivo", order)
+        .sortWithinPartitions("archivo", order)
         .select(
             "archivo",
             *[F.col(c).alias(R.REVIEW_HEADERS[c]) for c in schemas.CLEAN_NAMES],
