@@ -223,6 +223,14 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
     return A.star_join(_fact(spark, root), _slots(spark, root))
 
 
+def chamber_utilisation_trend(spark: SparkSession, root: str) -> DataFrame:
+    return A.chamber_utilisation_trend(_fact(spark, root), _slots(spark, root))
+
+
+def customer_expiry_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_expiry_exposure(_fact(spark, root), horizon_days=30)
+
+
 def external_stock_share(spark: SparkSession, root: str) -> DataFrame:
     return A.external_stock_share(_fact(spark, root))
 

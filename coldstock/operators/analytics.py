@@ -190,6 +190,53 @@ def level_occupancy(fact: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
+def chamber_utilisation_trend(fact: DataFrame, slots: DataFrame) -> DataFrame:
+    """Occupied share of each chamber at each cut-off, against the previous cut-off.
+
+    The window runs over one occupancy row per (chamber, cut-off), partitioned
+    by chamber: bounded by the grid and the number of snapshots.
+    """
+    occ = slot_occupancy(fact, slots)
+    previous = Window.partitionBy("camara").orderBy("fecha_corte")
+    return occ.select(
+        "camara",
+        "fecha_corte",
+        "slots",
+        "ocupados",
+        "ratio",
+        F.lag("ratio").over(previous).alias("ratio_anterior"),
+    ).withColumn("cambio", F.col("ratio") - F.col("ratio_anterior"))
+
+
+def customer_expiry_exposure(fact: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Per cut-off and customer: tonnes held, expired, and expiring within the horizon.
+
+    ``por_vencer`` counts lines with 0 <= days to expiry <= horizon; ``vencidas``
+    lines already past expiry; tonnes are summed exactly, nulls ignored.
+    """
+    d = F.datediff("fecha_caducidad", "fecha_corte")
+    t = F.col("toneladas").try_cast(_TONNES_DEC)
+    soon = (d >= 0) & (d <= horizon_days)
+    sums = fact.filter(F.col("cliente_key").isNotNull()).groupBy("fecha_corte", "cliente_key").agg(
+        F.sum(t).alias("_t"),
+        F.sum(F.when(soon, t)).alias("_s"),
+        F.sum(F.when(d < 0, t)).alias("_v"),
+        F.count_if(soon).alias("pallets_por_vencer"),
+    )
+    zero = F.lit(0).cast(_TONNES_DEC)
+    total = F.col("_t").cast("double")
+    expiring = F.coalesce(F.col("_s"), zero).cast("double")
+    return sums.select(
+        "fecha_corte",
+        "cliente_key",
+        total.alias("toneladas"),
+        expiring.alias("toneladas_por_vencer"),
+        F.coalesce(F.col("_v"), zero).cast("double").alias("toneladas_vencidas"),
+        "pallets_por_vencer",
+        F.when(total != 0, expiring / total).alias("participacion_por_vencer"),
+    )
+
+
 def off_grid_locations(fact: DataFrame, slots: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fact keys off the grid (FUERA_DE_RED) or on it under another warehouse (OTRO_ALMACEN)."""
     grid = F.broadcast(slots.select("ubicacion_key", F.lit(True).alias("_en_red")))
