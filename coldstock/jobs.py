@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldstock import schemas
 from coldstock.operators import analytics as A
 from coldstock.operators import cleaning, dimensions, fact, incremental, quality, validation
 from coldstock.plans.batch import ReportBatch
@@ -328,8 +327,6 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return incremental.run_summary(discovered, pending, run.verdicts)
 
 
-FACT_COLUMNS = schemas.FACT_NAMES
-
 
 # Jobs that write: each uses a fresh folder of the session's scratch area.
 

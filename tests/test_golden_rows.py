@@ -10,11 +10,11 @@ from builders import landing, listing_row, raw_row
 from coldstock.plans.batch import ReportBatch
 from coldstock.rules import Rules
 
-# A warehouse operator whose home warehouse is CHAVIN (the rules are parameters).
-CHAVIN_RULES = Rules(
-    home_warehouse="CHAVIN",
-    warehouse_rules=(("CHAVIN", "CHAVIN"), ("ACUAPESCA", "ACUAPESCA"),
-                     ("EMERGENT", "EMERGENT COLD")),
+# A warehouse operator whose home warehouse is ANDESCOLD (the rules are parameters).
+HOME_RULES = Rules(
+    home_warehouse="ANDESCOLD",
+    warehouse_rules=(("ANDESCOLD", "ANDESCOLD"), ("MARFRIO", "MARFRIO"),
+                     ("BOREAL", "BOREAL COLD")),
 )
 
 NBSP = " "
@@ -26,22 +26,22 @@ def golden_rows():
                 fecha_fabricacion="05/03/2026")
     later = "2026-03-10 08:30:00"
     return [
-        raw_row("reporte.xlsx", 2, fecha_actualizacion=None, almacen_raw="CHAVIN CASMA DISPONIBLE",
+        raw_row("reporte.xlsx", 2, fecha_actualizacion=None, almacen_raw="ANDESCOLD NORTE DISPONIBLE",
                 ubicacion="03,16,03,04", codigo="PT-PAL-049", cantidad="54", peso_kg="540",
                 producto_raw="PALTA ORGANICO CUBOS 10KG", **base),
         raw_row("reporte.xlsx", 3, fecha_actualizacion="2026-03-11 08:30:00",
-                almacen_raw="CHAVIN CASMA DISPONIBLE", ubicacion="01,01,01,01", codigo=" ",
+                almacen_raw="ANDESCOLD NORTE DISPONIBLE", ubicacion="01,01,01,01", codigo=" ",
                 cantidad="1", peso_kg="10", producto_raw="MANGO", **base),
-        raw_row("reporte.xlsx", 4, fecha_actualizacion=later, almacen_raw="Chavin Casma Reempaque",
+        raw_row("reporte.xlsx", 4, fecha_actualizacion=later, almacen_raw="Andescold Norte Reempaque",
                 ubicacion="Recepcion", codigo=" pt-man-001", cantidad=f"1{NBSP}200", peso_kg="545",
                 producto_raw="Mango  orgánico  chunks", **base),
-        raw_row("reporte.xlsx", 5, fecha_actualizacion=later, almacen_raw="CHAVIN",
+        raw_row("reporte.xlsx", 5, fecha_actualizacion=later, almacen_raw="ANDESCOLD",
                 ubicacion="04,01,01,01", codigo="PT-MAR-002", cantidad="10", peso_kg="125",
                 producto_raw="MARACUYÁ PULPA", **base),
-        raw_row("reporte.xlsx", 6, fecha_actualizacion=later, almacen_raw="EMERGENT REEMPAQUE",
+        raw_row("reporte.xlsx", 6, fecha_actualizacion=later, almacen_raw="BOREAL REEMPAQUE",
                 ubicacion=None, codigo="PT-FRE-003", cantidad="s/d", peso_kg="1015",
                 producto_raw="FRESA ORGANICA IQF", **base),
-        raw_row("reporte.xlsx", 7, fecha_actualizacion=later, almacen_raw="ACUAPESCA PLANTA",
+        raw_row("reporte.xlsx", 7, fecha_actualizacion=later, almacen_raw="MARFRIO PLANTA",
                 ubicacion="01, 16, 3, 4", codigo="PT-PIN-004", cantidad="0", peso_kg=None,
                 producto_raw="CONVENCIONAL PIÑA TROZOS", **base),
         raw_row("reporte.xlsx", 8, fecha_actualizacion=later, almacen_raw=" Frio Norte ",
@@ -51,15 +51,15 @@ def golden_rows():
 
 
 EXPECTED = [
-    (2, "PT-PAL-049", "CHAVIN", "DISPONIBLE", "CÁMARA 03", 4, 54, 0.54, "PALTA", "CUBOS 10KG",
+    (2, "PT-PAL-049", "ANDESCOLD", "DISPONIBLE", "CÁMARA 03", 4, 54, 0.54, "PALTA", "CUBOS 10KG",
      "ORGÁNICO", "CAM03-R016-N03-P04", "POSICION"),
-    (3, "PT-MAN-001", "CHAVIN", "REEMPAQUE", "RECEPCIÓN", None, 1200, 0.55, "MANGO", "chunks",
+    (3, "PT-MAN-001", "ANDESCOLD", "REEMPAQUE", "RECEPCIÓN", None, 1200, 0.55, "MANGO", "chunks",
      "ORGÁNICO", None, "RECEPCION"),
-    (4, "PT-MAR-002", "CHAVIN", "DISPONIBLE", "04", 1, 10, 0.12, "OTROS", "MARACUYÁ PULPA",
+    (4, "PT-MAR-002", "ANDESCOLD", "DISPONIBLE", "04", 1, 10, 0.12, "OTROS", "MARACUYÁ PULPA",
      "CONVENCIONAL", None, "SIN_UBICACION"),
-    (5, "PT-FRE-003", "EMERGENT COLD", "DISPONIBLE", None, None, None, 1.01, "FRESA",
+    (5, "PT-FRE-003", "BOREAL COLD", "DISPONIBLE", None, None, None, 1.01, "FRESA",
      "ORGANICA IQF", "CONVENCIONAL", None, "EXTERNO"),
-    (6, "PT-PIN-004", "ACUAPESCA", "DISPONIBLE", "CÁMARA 01", 4, 0, None, "PIÑA", "PIÑA TROZOS",
+    (6, "PT-PIN-004", "MARFRIO", "DISPONIBLE", "CÁMARA 01", 4, 0, None, "PIÑA", "PIÑA TROZOS",
      "CONVENCIONAL", "CAM01-R016-N03-P04", "POSICION"),
     (7, "PT-MIX-005", "Frio Norte", "DISPONIBLE", "1", None, 7, 0.02, "MANGO",
      "PALTA Y MANGO MIX", "CONVENCIONAL", None, "EXTERNO"),
@@ -68,7 +68,7 @@ EXPECTED = [
 
 @pytest.fixture(scope="module")
 def fact(spark):
-    batch = ReportBatch(landing(spark, [listing_row("reporte.xlsx")], golden_rows()), CHAVIN_RULES)
+    batch = ReportBatch(landing(spark, [listing_row("reporte.xlsx")], golden_rows()), HOME_RULES)
     return batch.fact.orderBy("source_row_num").collect()
 
 
@@ -92,5 +92,5 @@ def test_dates_are_day_first_and_keys_upper_case(fact):
     assert {r.fecha_caducidad for r in fact} == {dt.date(2028, 3, 5)}
     assert {r.fecha_fabricacion for r in fact} == {dt.date(2026, 3, 5)}
     assert {r.cliente_key for r in fact} == {"AGRO SUR"}
-    assert [r.almacen_grupo for r in fact] == ["CHAVIN", "CHAVIN", "CHAVIN", "EXTERNOS",
+    assert [r.almacen_grupo for r in fact] == ["ANDESCOLD", "ANDESCOLD", "ANDESCOLD", "EXTERNOS",
                                               "EXTERNOS", "EXTERNOS"]
