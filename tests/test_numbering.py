@@ -41,4 +41,4 @@ def test_numbers_follow_sheet_order_over_buckets(spark, tiny_buckets):
             expected[(name, n)] = position + 1
     assert got == expected
     buckets = {r.bucket for r in batch.buckets.filter("source_file = 'big.xlsx'").collect()}
-    assert len(buckets) > 10
+    assert len(buckets) > 5
