@@ -106,11 +106,13 @@ def bucket_stats(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     fractional = F.lit(False)
     for c in ("_cantidad", "_rack", "_nivel", "_posicion"):
         fractional = fractional | F.coalesce(~is_whole_long(F.col(c)), F.lit(False))
+    dated_row = F.when(upd.isNotNull(), F.col("sheet_row"))
+    # min and min_by keep fixed-width buffers, so the aggregation stays hash-based.
     return checked.groupBy("source_file", row_bucket().alias("bucket")).agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(kept).alias("filas_con_codigo"),
-        F.min(F.when(upd.isNotNull(), F.struct(F.col("sheet_row").alias("fila"),
-                                              upd.alias("fecha")))).alias("primera_fecha"),
+        F.min(dated_row).alias("fila_fecha"),
+        F.min_by(upd, dated_row).alias("primera_fecha"),
         F.sum(negatives).alias("negativos"),
         F.count_if(kept & fractional).alias("filas_malas"),
     )
@@ -121,7 +123,8 @@ def file_stats(buckets: DataFrame) -> DataFrame:
     return buckets.groupBy("source_file").agg(
         F.sum("filas").alias("filas"),
         F.sum("filas_con_codigo").alias("filas_con_codigo"),
-        F.min("primera_fecha").alias("primera_fecha"),
+        F.min("fila_fecha").alias("fila_fecha"),
+        F.min_by("primera_fecha", "fila_fecha").alias("primera_fecha"),
         F.sum("negativos").alias("negativos"),
         F.sum("filas_malas").alias("filas_malas"),
     )
@@ -133,8 +136,8 @@ def cutoff_per_report(discovered: DataFrame, stats: DataFrame) -> DataFrame:
     return readable.join(stats, "source_file", "left").select(
         "path",
         "source_file",
-        F.col("primera_fecha.fecha").alias("fecha_corte"),
-        F.col("primera_fecha.fila").alias("fila"),
+        F.col("primera_fecha").alias("fecha_corte"),
+        F.col("fila_fecha").alias("fila"),
     )
 
 
@@ -150,7 +153,7 @@ def gate_table(discovered: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_R
         "landed_at",
         "read_error",
         missing.alias("faltantes"),
-        F.col("primera_fecha.fecha").alias("fecha_corte"),
+        F.col("primera_fecha").alias("fecha_corte"),
         F.coalesce("filas", F.lit(0)).alias("filas"),
         F.coalesce("filas_con_codigo", F.lit(0)).alias("filas_con_codigo"),
         F.coalesce("negativos", F.lit(0)).alias("negativos"),
