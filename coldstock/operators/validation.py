@@ -10,7 +10,7 @@ gate decides the verdict.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldstock import rules as R
@@ -206,14 +206,22 @@ def file_verdicts(gates: DataFrame) -> DataFrame:
 def winning_reports(verdicts: DataFrame) -> DataFrame:
     """Per cut-off, the accepted report whose rows the fact keeps: the last by name.
 
-    Names order by lower case, ties by the exact name. Rejected reports never win.
+    Names order by lower case, ties by the exact name. Rejected reports never
+    win. The window runs over the verdict table (one row per report),
+    partitioned by cut-off.
     """
     accepted = verdicts.filter(F.col("estado") == R.PROCESSED)
-    order = F.struct(F.lower("source_file"), F.col("source_file"))
-    return accepted.groupBy("fecha_corte").agg(
-        F.max_by("source_file", order).alias("source_file"),
-        F.count(F.lit(1)).alias("n_aceptados"),
+    last_first = Window.partitionBy("fecha_corte").orderBy(
+        F.lower("source_file").desc(), F.col("source_file").desc()
     )
+    per_date = Window.partitionBy("fecha_corte")
+    ranked = accepted.select(
+        "fecha_corte",
+        "source_file",
+        F.row_number().over(last_first).alias("_rank"),
+        F.count(F.lit(1)).over(per_date).alias("n_aceptados"),
+    )
+    return ranked.filter(F.col("_rank") == 1).select("fecha_corte", "source_file", "n_aceptados")
 
 
 def negative_findings(rows: DataFrame, scope: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ def test_fact_build_runs_no_python(spark, tiny):
 def test_line_numbering_window_is_partitioned_by_report_and_bucket(spark, tiny):
     text = jobs.fact_snapshot_build(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in text.splitlines() if "Window [" in line]
-    numbering = [w for w in windows if "row_number()" in w]
+    numbering = [w for w in windows if "row_number()" in w and "sheet_row" in w]
     offsets = [w for w in windows if "sum(filas_con_codigo" in w]
-    assert len(numbering) == 1 and len(offsets) == 1 and len(windows) == 2
+    winners = [w for w in windows if w not in numbering and w not in offsets]
+    assert len(numbering) == 1 and len(offsets) == 1
+    # Any other window picks the winner per cut-off over the per-report verdicts.
+    assert all(re.search(r"\], \[fecha_corte#\d+\]", w) for w in winners)
     assert re.search(r"\], \[source_file#\d+, bucket#\d+L\], \[sheet_row", numbering[0])
     # The offsets window runs over one row per (report, bucket), not over lines.
     assert re.search(r"\], \[source_file#\d+\], \[bucket#\d+L ASC", offsets[0])
