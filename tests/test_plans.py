@@ -43,3 +43,25 @@ def test_date_filter_prunes_fact_partitions(spark, tiny, scratch):
     text = plan_text(query)
     assert "PartitionFilters: [isnotnull(fecha_corte" in text
     assert "ReadSchema: struct<almacen:string>" in text
+
+
+WRITING = {"fact_partition_write", "fact_history_scan", "review_export", "dimension_rebuild",
+           "incremental_load", "forced_reload", "ledger_append", "interrupted_load_recovery",
+           "streaming_report_ingest", "streaming_stock_totals", "streaming_file_verdicts"}
+# Reports whose output grain is (cut-off x grid member): both sides dimension-sized.
+COVERAGE = {"slot_occupancy", "level_occupancy", "chamber_utilisation_trend"}
+
+
+def test_read_only_jobs_use_hash_aggregation_and_no_python(spark, tiny):
+    import inspect
+
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if f.__module__ == "coldstock.jobs" and not n.startswith("_")
+             and n not in WRITING and n != "batch"]
+    assert len(names) > 50
+    for name in names:
+        text = plan_text(getattr(jobs, name)(spark, tiny))
+        assert "SortAggregate" not in text, name
+        assert "EvalPython" not in text and "CartesianProduct" not in text, name
+        if name not in COVERAGE:
+            assert "BroadcastNestedLoopJoin" not in text, name
