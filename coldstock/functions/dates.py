@@ -1,7 +1,7 @@
 """Date parsing of report cells written in mixed formats.
 
-Each cell is trimmed and anything after the first space (a time of day) is
-ignored. Formats are tried per value, in a fixed precedence, and an impossible
+Each cell is trimmed. A time of day may follow the date after a space and is
+ignored; other text there makes the cell no date. Formats are tried per value, in a fixed precedence, and an impossible
 calendar date such as 31/02/2027 gives null.
 """
 
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from coldstock.functions.text import col_, strip
 
+_TIME = r" +\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?( ?[AaPp]\.?[Mm]\.?)?$"
 _ISO = r"^\d{4}-\d{2}-\d{2}$"
 _SLASH = r"^\d{1,2}/\d{1,2}/\d{4}$"
 _DASH = r"^\d{1,2}-\d{1,2}-\d{4}$"
 
 
 def date_text(c: str | Column) -> Column:
-    """The trimmed cell up to its first space: the date part of 'date time'."""
-    return F.substring_index(strip(col_(c)), " ", 1)
+    """The trimmed cell without a time of day at its end."""
+    return F.regexp_replace(strip(col_(c)), _TIME, "")
 
 
 def _try(t: Column, shape: str, fmt: str) -> Column:

@@ -93,4 +93,4 @@ def part(parts: str | Column, i: int) -> Column:
 
 def tonnes_sum(c: str | Column) -> Column:
     """Sum of tonnes exactly at two decimals, returned as double; nulls ignored."""
-    return F.sum(col_(c).try_cast("decimal(20,2)")).cast("double")
+    return F.sum(col_(c).try_cast("decimal(28,2)")).cast("double")

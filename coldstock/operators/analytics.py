@@ -17,7 +17,7 @@ from coldstock.functions.text import tonnes_sum
 from coldstock.operators.dimensions import date_attributes
 from coldstock.rules import DEFAULT_RULES, Rules
 
-_TONNES_DEC = "decimal(20,2)"
+_TONNES_DEC = "decimal(28,2)"
 
 
 def shared(df: DataFrame) -> DataFrame:

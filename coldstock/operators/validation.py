@@ -73,15 +73,20 @@ def processing_order(discovered: DataFrame) -> DataFrame:
     return discovered.orderBy(F.lower("source_file"), "source_file")
 
 
+def missing_headers(rules: Rules) -> Column:
+    """The required names absent from ``header``, comma-joined; empty header cells are no names."""
+    required = F.array(*[F.lit(h) for h in rules.required_headers])
+    present = lambda h: F.coalesce(F.array_contains(F.col("header"), h), F.lit(False))
+    return F.array_join(F.filter(required, lambda h: ~present(h)), ", ")
+
+
 def required_columns_check(discovered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Required headers missing from each readable report's header row.
 
     Names compare exactly (case, accents, spaces); order and extras do not matter.
     """
-    required = F.array(*[F.lit(h) for h in rules.required_headers])
-    missing = F.filter(required, lambda h: ~F.array_contains(F.col("header"), h))
     out = discovered.filter(F.col("header").isNotNull()).select(
-        "path", "source_file", F.array_join(missing, ", ").alias("faltantes")
+        "path", "source_file", missing_headers(rules).alias("faltantes")
     )
     ok = F.col("faltantes") == ""
     return out.select(
@@ -143,10 +148,7 @@ def cutoff_per_report(discovered: DataFrame, stats: DataFrame) -> DataFrame:
 
 def gate_table(discovered: DataFrame, stats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per discovered report with every gate's outcome, before ordering them."""
-    required = F.array(*[F.lit(h) for h in rules.required_headers])
-    missing = F.array_join(
-        F.filter(required, lambda h: ~F.coalesce(F.array_contains(F.col("header"), h),
-                                                 F.lit(False))), ", ")
+    missing = missing_headers(rules)
     return discovered.join(stats, "source_file", "left").select(
         "path",
         "source_file",
@@ -231,7 +233,8 @@ def negative_findings(rows: DataFrame, scope: DataFrame) -> DataFrame:
     date gates.
     """
     checked = checked_numbers(rows.join(scope.select("source_file"), "source_file", "left_semi"))
-    long = checked.select(
+    negative = F.least(*_CHECKED) < 0
+    long = checked.filter(negative).select(
         "source_file", "sheet_row", "codigo", "producto_raw",
         *[F.col(c).alias(label) for c, label in zip(_CHECKED, NEGATIVE_COLUMNS)],
     ).unpivot(["source_file", "sheet_row", "codigo", "producto_raw"], list(NEGATIVE_COLUMNS),

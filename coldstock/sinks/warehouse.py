@@ -135,6 +135,9 @@ def write_review_export(clean: DataFrame, path: str, order: str = "sheet_row") -
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", 1_000_000)
         .partitionBy("archivo")
         .csv(path)
     )
@@ -151,6 +154,7 @@ def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .schema(display)
         .csv(path)

@@ -110,3 +110,24 @@ def test_winner_is_last_name_among_accepted(spark):
     winners = ReportBatch(landing(spark, files, rows)).winners.collect()
     assert [(w.fecha_corte, w.source_file, w.n_aceptados) for w in winners] == [
         (dt.date(2026, 3, 11), "B.xlsx", 2)]
+
+
+def test_an_empty_header_cell_does_not_hide_a_missing_column(spark):
+    from coldstock.operators.validation import required_columns_check
+    from coldstock.rules import DEFAULT_RULES
+
+    header = [h for h in DEFAULT_RULES.required_headers if h != "Lote"] + [None]
+    listing = spark.createDataFrame(
+        [("a.xlsx", "a.xlsx", header)], "path string, source_file string, header array<string>"
+    )
+    row = required_columns_check(listing).first()
+    assert (row.faltantes, row.ok) == ("Lote", False)
+
+
+def test_only_a_time_of_day_may_follow_a_date(spark):
+    from coldstock.functions.dates import update_date
+
+    cells = ["2026-03-11 pendiente", "2026-03-11 10:15", "2026-03-11 10:15:30.5", "3/11/2026 9:05", "2026-03-11"]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    found = [r.d and str(r.d) for r in rows.select("i", update_date("c").alias("d")).orderBy("i").collect()]
+    assert found == [None] + ["2026-03-11"] * 4
