@@ -39,7 +39,7 @@ from coldstock.session import ensure_checkpoint_dir
 NOT_WORD = byte_table(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 BLOCK_CHARS = 2_000_000
 BLOCKS_AT_ONCE = 4
-HIT, FOUND = "hit words of the text", "items found in the text"
+HIT, FOUND, FIRST = "hit words of the text", "items found in the text", "before the text"
 
 
 class SuffixAutomaton:
@@ -275,7 +275,7 @@ def decontaminate(
         return pa.RecordBatch.from_arrays(columns, schema.names).filter(pa.array(keep))
 
     schema, place = docs.schema, docs.columns.index(text)
-    numbered = docs.select(F.lit(0).alias("row"), *order)
+    numbered = docs.select(F.lit(0).alias(FIRST), *order)
     return _run(numbered, items, window, finish, schema)
 
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -234,7 +236,8 @@ def learn_field(texts: DataFrame, sample: int = SAMPLE) -> Field | None:
     """Train on ``sample`` texts with pattern matches and ``sample`` others; null if there are no matches."""
     texts = texts.toDF("text").where("text is not null")
     chosen = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(sample)
-    hint = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}")
+    holds = lambda *words: reduce(or_, (F.contains(F.lower("text"), F.lit(w)) for w in words))
+    hint = holds("password", "passwd", "secret", "token", "apikey", "api_key", "akia") & F.col("text").rlike("[0-9]")
     rows = chosen(texts.where(hint)).union(chosen(texts)).mapInArrow(_examples, "codes binary, tags binary, secret boolean")
     of = lambda secret: rows.where(F.col("secret") == secret).orderBy(F.xxhash64("codes", "tags")).limit(2 * sample)
     rows = of(True).union(of(False)).toPandas()
