@@ -10,9 +10,9 @@ again as a whole needs no more work: counting finds it, with sums combined befor
 however many copies there are. What is left are the runs at the edge of repeated passages,
 which share a minimiser but differ somewhere. One of each kind goes to a task, in shards.
 Each shard is sorted by itself into its Burrows-Wheeler transform. The shards are then merged
-by refining their interleave: one pass over the transforms for each byte of the common prefix,
-without sorting suffixes anew. After ``size`` passes, suffixes with a common prefix of that
-length form an interval, and intervals of two or more are the repeated strings.
+by refining their interleave: one pass over the transforms for every two bytes of the common
+prefix, without sorting suffixes anew. In the end, suffixes with a common prefix of ``size``
+bytes form an interval, and intervals of two or more are the repeated strings.
 
 Null texts and texts shorter than ``size`` have nothing to remove. Text ids must be whole numbers.
 """
@@ -32,6 +32,8 @@ from coldstock.session import new_run_folder
 
 SHORT = 32
 SHARD_BYTES = 1 << 20
+# UTF-8 has no byte above 244; with a terminator, a pair of symbols fits into 16 bits.
+SYMBOLS = 246
 RUNS = "least long, digest long, inner boolean, id long, start long, length long"
 
 
@@ -87,7 +89,9 @@ def _runs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of the strings, sorted by their first ``depth`` bytes, and the symbol before each.
+    """Suffixes of the strings, sorted by their first ``depth`` bytes, and what stands before each.
+
+    That is the symbol before it, or the pair of symbols if ``depth`` is even.
 
     Each string closes with a terminator, symbol 0, which also stands before its first byte.
     """
@@ -103,7 +107,10 @@ def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]
         _, rank = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)
         reach *= 2
     order = np.argsort(rank, kind="stable")
-    return order, symbols[(begin + (place - 1) % length)[order]]
+    before = symbols[begin + (place - 1) % length]
+    if depth % 2 == 0:
+        before = symbols[begin + (place - 2) % length] * np.uint16(SYMBOLS) + before
+    return order, before[order]
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,15 +119,16 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     Returns the shard of every suffix in merged order, and the interval each belongs to;
     suffixes of one interval share their first ``depth`` bytes.
     """
-    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    interval = np.zeros(len(shard), np.int64)
-    symbols = np.empty(len(shard), np.uint16)
-    for _ in range(depth):
-        symbols[np.argsort(shard, kind="stable")] = np.concatenate(transforms)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
+    interval = np.zeros(len(shard), np.int32)
+    own, symbols = np.concatenate(transforms), np.empty(len(shard), np.uint16)
+    for _ in range(depth if depth % 2 else depth // 2):
+        symbols[np.argsort(shard, kind="stable")] = own
         order = np.argsort(symbols, kind="stable")
         shard, before, symbols_now = shard[order], interval[order], symbols[order]
         new = (symbols_now[1:] != symbols_now[:-1]) | (before[1:] != before[:-1])
-        interval = np.append(0, np.cumsum(new))
+        interval[0] = 0
+        np.cumsum(new, dtype=np.int32, out=interval[1:])
     return shard, interval
 
 

@@ -84,12 +84,15 @@ def test_repeated_byte_strings(docs):
         assert found[i] == (len(b), len(gone), spans, bytes(x for k, x in enumerate(b) if k not in gone))
 
 
-def test_merged_transforms_sort_like_one(monkeypatch):
+@pytest.mark.parametrize("size", [5, 6])
+def test_merged_transforms_sort_like_one(monkeypatch, size):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 40)
     strings = [b"banana bandana", b"ananas", b"banana band", b"xyz" * 9]
-    found = suffix_dedup.repeated_starts(strings, [len(s) - 4 for s in strings], 5)
-    count = Counter(s[a : a + 5] for s in strings for a in range(len(s) - 4))
-    assert [x.tolist() for x in found] == [[count[s[a : a + 5]] > 1 for a in range(len(s) - 4)] for s in strings]
+    own = [len(s) - size + 1 for s in strings]
+    found = suffix_dedup.repeated_starts(strings, own, size)
+    count = Counter(s[a : a + size] for s, n in zip(strings, own, strict=True) for a in range(n))
+    expected = [[count[s[a : a + size]] > 1 for a in range(n)] for s, n in zip(strings, own, strict=True)]
+    assert [x.tolist() for x in found] == expected
 
 
 def test_near_duplicates_form_components(docs):
