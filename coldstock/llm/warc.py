@@ -76,19 +76,13 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 0, partitio
     )
     pages = pages.withColumn("sha1", F.unhex(F.sha1("body")))
     copies = pages.where(F.length("body") >= min_revisit).groupBy("sha1").agg(F.max("page").alias("first"), F.count("*").alias("n"))
-    pages = pages.join(copies.where("n > 1").select("sha1", "first"), "sha1", "left")
-    revisit = F.coalesce((F.col("page") < F.col("first")) & (F.length("body") >= min_revisit), F.lit(False))
-    pages = pages.select(
-        url_key(F.col("url")).alias("key"),
-        "page",
-        "url",
-        "sha1",
-        F.when(revisit, F.col("first")).alias("refers_to"),
-        F.when(~revisit, F.col("body")).alias("body"),
-        F.length("body").alias("size"),
-    )
+    pages = pages.withColumn("key", url_key(F.col("url")))
+    # Page bodies are shuffled once: what a revisit refers to travels as a short row ahead of its page.
+    first = pages.select("key", "page", "sha1").join(copies.where("n > 1").select("sha1", "first"), "sha1")
+    first = first.where("page < first").select("key", "page", "sha1", F.col("first").alias("refers_to")).distinct()
+    pages = pages.select("key", "page", "sha1", "url", "body").unionByName(first, allowMissingColumns=True)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pages.repartitionByRange(parts, "key", "page").sortWithinPartitions("key", "page")
+    ordered = pages.repartitionByRange(parts, "key", "page").sortWithinPartitions("key", "page", F.col("refers_to").asc_nulls_last())
     target = folder if "://" in folder else f"file://{folder}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +97,20 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 0, partitio
             offsets.append(offsets[-1] + index.write(gzip.compress("".join(json.dumps(x) + "\n" for x in lines).encode(), 6)))
             lines.clear()
 
-        at, last = 0, None
+        at, last, refers = 0, None, {}
         for batch in slices(batches, "body"):
             for row in batch.to_pylist():
-                digest, payload = base64.b32encode(row["sha1"]).decode(), row["body"] or b""
-                kind = "response" if row["refers_to"] is None else "revisit"
-                record = gzip.compress(_record(kind, row["page"], row["url"], digest, row["refers_to"], payload), 6)
+                if row["refers_to"] is not None:
+                    refers = {k: v for k, v in refers.items() if k[0] == row["page"]}
+                    refers[row["page"], row["sha1"]] = row["refers_to"]
+                    continue
+                digest, body = base64.b32encode(row["sha1"]).decode(), row["body"]
+                source = refers.get((row["page"], row["sha1"]))
+                kind, payload = ("response", body) if source is None else ("revisit", b"")
+                record = gzip.compress(_record(kind, row["page"], row["url"], digest, source, payload), 6)
                 archive.write(record)
                 last = row["key"]
-                lines.append([last, row["page"], at, len(record), row["size"]])
+                lines.append([last, row["page"], at, len(record), len(body)])
                 at += len(record)
                 if len(lines) == BLOCK:
                     close_block()
