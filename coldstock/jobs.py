@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldstock.operators import analytics as A
-from coldstock.operators import cleaning, dimensions, fact, incremental, quality, validation
+from coldstock.operators import cleaning, dimensions, fact, incremental, movements, quality, validation
 from coldstock.plans.batch import ReportBatch
 from coldstock.sources import tables
 from coldstock.sources.ledger import normalize_ledger
@@ -29,6 +29,16 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
     return batch(spark, root).fact
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """The fact without line numbers, for jobs that need none."""
+    return batch(spark, root).lines
+
+
+def _depot(spark: SparkSession, root: str) -> ReportBatch:
+    """The depot's reports, which follow the same pallets from count to count."""
+    return ReportBatch(Landing.from_tables(spark, root, "depot"))
+
+
 def _slots(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.dim_slot(tables.chamber_capacity(spark, root))
 
@@ -116,8 +126,7 @@ def output_file_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def superseded_reports(spark: SparkSession, root: str) -> DataFrame:
-    b = batch(spark, root)
-    return quality.superseded_reports(b.verdicts, b.winners)
+    return batch(spark, root).superseded
 
 
 # Clean lines and the snapshot fact.
@@ -149,15 +158,15 @@ def fact_snapshot_build(spark: SparkSession, root: str) -> DataFrame:
 # Dimensions.
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.dim_customer(_fact(spark, root))
+    return dimensions.dim_customer(_lines(spark, root))
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.dim_product(_fact(spark, root))
+    return dimensions.dim_product(_lines(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.dim_date(_fact(spark, root))
+    return dimensions.dim_date(_lines(spark, root))
 
 
 def dim_slot(spark: SparkSession, root: str) -> DataFrame:
@@ -167,55 +176,55 @@ def dim_slot(spark: SparkSession, root: str) -> DataFrame:
 # Stock analytics.
 
 def stock_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_by(_fact(spark, root), "producto_key")
+    return A.stock_by(_lines(spark, root), "producto_key")
 
 
 def stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_by(_fact(spark, root), "almacen")
+    return A.stock_by(_lines(spark, root), "almacen")
 
 
 def stock_by_chamber(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_by(_fact(spark, root), "camara")
+    return A.stock_by(_lines(spark, root), "camara")
 
 
 def stock_by_customer(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_by(_fact(spark, root), "cliente_key")
+    return A.stock_by(_lines(spark, root), "cliente_key")
 
 
 def stock_history(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_history(_fact(spark, root))
+    return A.stock_history(_lines(spark, root))
 
 
 def stock_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_rollup(_fact(spark, root))
+    return A.stock_rollup(_lines(spark, root))
 
 
 def production_mix(spark: SparkSession, root: str) -> DataFrame:
-    return A.production_mix(_fact(spark, root))
+    return A.production_mix(_lines(spark, root))
 
 
 def status_mix(spark: SparkSession, root: str) -> DataFrame:
-    return A.status_mix(_fact(spark, root))
+    return A.status_mix(_lines(spark, root))
 
 
 def slot_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    return A.slot_occupancy(_fact(spark, root), _slots(spark, root))
+    return A.slot_occupancy(_lines(spark, root), _slots(spark, root))
 
 
 def level_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    return A.level_occupancy(_fact(spark, root), _slots(spark, root))
+    return A.level_occupancy(_lines(spark, root), _slots(spark, root))
 
 
 def off_grid_locations(spark: SparkSession, root: str) -> DataFrame:
-    return A.off_grid_locations(_fact(spark, root), _slots(spark, root))
+    return A.off_grid_locations(_lines(spark, root), _slots(spark, root))
 
 
 def slot_customer_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return A.slot_customer_conflicts(_fact(spark, root), _slots(spark, root))
+    return A.slot_customer_conflicts(_lines(spark, root), _slots(spark, root))
 
 
 def slot_turnover(spark: SparkSession, root: str) -> DataFrame:
-    return A.slot_turnover(_fact(spark, root), _slots(spark, root))
+    return A.slot_turnover(_lines(spark, root), _slots(spark, root))
 
 
 def star_join(spark: SparkSession, root: str) -> DataFrame:
@@ -223,59 +232,77 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chamber_utilisation_trend(spark: SparkSession, root: str) -> DataFrame:
-    return A.chamber_utilisation_trend(_fact(spark, root), _slots(spark, root))
+    return A.chamber_utilisation_trend(_lines(spark, root), _slots(spark, root))
 
 
 def customer_expiry_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return A.customer_expiry_exposure(_fact(spark, root), horizon_days=30)
+    return A.customer_expiry_exposure(_lines(spark, root), horizon_days=30)
 
 
 def external_stock_share(spark: SparkSession, root: str) -> DataFrame:
-    return A.external_stock_share(_fact(spark, root))
+    return A.external_stock_share(_lines(spark, root))
 
 
 def top_customers_per_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    return A.top_customers(_fact(spark, root), k=10)
+    return A.top_customers(_lines(spark, root), k=10)
 
 
 def expiry_risk(spark: SparkSession, root: str) -> DataFrame:
-    return A.expiry_risk(_fact(spark, root))
+    return A.expiry_risk(_lines(spark, root))
 
 
 def stock_age_profile(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_age_profile(_fact(spark, root))
+    return A.stock_age_profile(_lines(spark, root))
 
 
 def lot_trace(spark: SparkSession, root: str) -> DataFrame:
-    return A.lot_trace(_fact(spark, root))
+    return A.lot_trace(_lines(spark, root))
 
 
 def stock_change_between_cutoffs(spark: SparkSession, root: str) -> DataFrame:
-    return A.stock_change_between_cutoffs(_fact(spark, root))
+    return A.stock_change_between_cutoffs(_lines(spark, root))
 
 
 def monthly_average_stock(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_average_stock(_fact(spark, root))
+    return A.monthly_average_stock(_lines(spark, root))
 
 
 def cutoff_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return A.cutoff_gaps(_fact(spark, root), cadence_days=7)
+    return A.cutoff_gaps(_lines(spark, root), cadence_days=7)
 
 
 def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
-    return A.customer_name_variants(_fact(spark, root))
+    return A.customer_name_variants(_lines(spark, root))
 
 
 def product_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return A.product_description_conflicts(_fact(spark, root))
+    return A.product_description_conflicts(_lines(spark, root))
 
 
 def approx_distinct_lots(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_distinct_lots(_fact(spark, root))
+    return A.approx_distinct_lots(_lines(spark, root))
 
 
 def approx_expiry_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return A.approx_expiry_quantiles(_fact(spark, root))
+    return A.approx_expiry_quantiles(_lines(spark, root))
+
+
+# Between stock counts.
+
+def slot_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    return movements.slot_dwell_time(_depot(spark, root).lines, _slots(spark, root))
+
+
+def stock_movements(spark: SparkSession, root: str) -> DataFrame:
+    return movements.stock_movements(_depot(spark, root).lines)
+
+
+def report_correction_diff(spark: SparkSession, root: str) -> DataFrame:
+    return _depot(spark, root).corrections
+
+
+def customer_storage_days(spark: SparkSession, root: str) -> DataFrame:
+    return movements.customer_storage_days(_lines(spark, root))
 
 
 # Data quality over raw rows and arrivals.

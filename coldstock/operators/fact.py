@@ -63,9 +63,12 @@ def snapshot_row_id(fecha_corte: str, source_file: str, source_row_num: str):
     return F.sha1(F.encode(text, "UTF-8"))
 
 
-def add_keys(numbered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The ten fact columns after the clean ones: keys, groups, measure and lineage."""
-    staged = numbered.select(
+def stock_lines(clean: DataFrame, rules: Rules = DEFAULT_RULES, *more: str) -> DataFrame:
+    """Clean lines with their keys, groups, measure and report, and the columns named in ``more``.
+
+    This is the fact without line numbers, which totals and dimensions do not need.
+    """
+    staged = clean.select(
         *schemas.CLEAN_NAMES,
         F.date_format("fecha_corte", "yyyyMMdd").alias("fecha_key"),
         F.upper(strip("cliente")).alias("cliente_key"),
@@ -73,7 +76,7 @@ def add_keys(numbered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         C.slot_key("camara", "rack", "nivel", "posicion", rules).alias("ubicacion_key"),
         C.warehouse_group("almacen", rules).alias("almacen_grupo"),
         "source_file",
-        "source_row_num",
+        *more,
     )
     return staged.select(
         *schemas.CLEAN_NAMES,
@@ -85,11 +88,18 @@ def add_keys(numbered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         C.location_type("ubicacion_key", "camara", "almacen", rules).alias("tipo_ubicacion"),
         F.lit(1).cast("long").alias("pallets"),
         "source_file",
-        F.col("source_row_num").cast("long").alias("source_row_num"),
-        snapshot_row_id("fecha_corte", "source_file", "source_row_num").alias("snapshot_row_id"),
+        *more,
     )
 
 
+def add_keys(numbered: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ten fact columns after the clean ones: keys, groups, measure and lineage."""
+    return stock_lines(numbered, rules, "source_row_num").withColumns({
+        "source_row_num": F.col("source_row_num").cast("long"),
+        "snapshot_row_id": snapshot_row_id("fecha_corte", "source_file", "source_row_num"),
+    })
+
+
 def location_keys(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Slot key and location type of each clean line."""
     staged = clean.select(

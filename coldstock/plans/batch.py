@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldstock.operators import cleaning, fact, validation
+from coldstock.operators import analytics, cleaning, fact, movements, quality, validation
 from coldstock.rules import DEFAULT_RULES, Rules
 from coldstock.sources.tables import Landing
 
@@ -93,10 +93,28 @@ class ReportBatch:
         ).select("source_file", "bucket", "filas_con_codigo")
         return fact.number_lines(self.clean, kept_counts)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The fact without line numbers and row ids: one shuffle and one scan less."""
+        return fact.stock_lines(self.clean, self.rules)
+
     @cached_property
     def fact(self) -> DataFrame:
         return fact.add_keys(self.numbered, self.rules)
 
+    @cached_property
+    def superseded(self) -> DataFrame:
+        """Accepted reports whose cut-off another report won, with that report (``ganador``)."""
+        return quality.superseded_reports(self.verdicts, self.winners)
+
+    @cached_property
+    def corrections(self) -> DataFrame:
+        """What each winner changed against the reports that it replaced."""
+        superseded = analytics.shared(self.superseded.select("source_file", "ganador", "fecha_corte"))
+        both = superseded.select("source_file", "fecha_corte").union(superseded.select("ganador", "fecha_corte"))
+        stamped = self.rows.join(both.distinct(), "source_file")
+        return movements.report_correction_diff(cleaning.clean_lines(stamped, self.rules), superseded)
+
     @cached_property
     def negative_scope(self) -> DataFrame:
         """Reports that passed the read, header and date gates."""

@@ -19,14 +19,14 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def report_rows(spark: SparkSession, root: str) -> DataFrame:
+def report_rows(spark: SparkSession, root: str, source: str = "report") -> DataFrame:
     """Raw report cells with their file name and sheet row."""
-    return _table(spark, root, "report_rows").select(*schemas.RAW_ROWS.fieldNames())
+    return _table(spark, root, f"{source}_rows").select(*schemas.RAW_ROWS.fieldNames())
 
 
-def report_files(spark: SparkSession, root: str) -> DataFrame:
+def report_files(spark: SparkSession, root: str, source: str = "report") -> DataFrame:
     """Listing of the landing area, with header or read error per file."""
-    return _table(spark, root, "report_files").select(*schemas.LISTING.fieldNames())
+    return _table(spark, root, f"{source}_files").select(*schemas.LISTING.fieldNames())
 
 
 def load_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -47,5 +47,6 @@ class Landing:
     rows: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, root: str) -> "Landing":
-        return cls(report_files(spark, root), report_rows(spark, root))
+    def from_tables(cls, spark: SparkSession, root: str, source: str = "report") -> "Landing":
+        """The tables ``<source>_files`` and ``<source>_rows`` under ``root``."""
+        return cls(report_files(spark, root, source), report_rows(spark, root, source))
