@@ -9,9 +9,11 @@ mostly its own is listed nowhere. The inverted lists give candidate pairs, the j
 of a pair estimates its similarity, and those near the threshold or above are confirmed on
 the full sets. Links join classes into components.
 
-A list longer than ``SHORT_LIST`` first pairs each member with a few others in an order of
-its own. Classes that are joined by then need no more links; only pairs of members that are
-still apart are tried next, all of them, so no link between components is lost.
+Each list first pairs its members with the one next to them, in an order of the list's own,
+and with its hub: the member that shares its values with most other texts, as an original
+does among its edited copies. The pairs thus grow with the lists, not with their squares.
+Classes that are joined by then need no more links; only pairs of members that are still
+apart are tried next, all of them, so no link between components is lost.
 
 Texts with fewer words than a shingle have one shingle of all their words. Null and empty
 texts have none and are linked with nothing.
@@ -34,8 +36,6 @@ from coldstock.session import ensure_checkpoint_dir
 SKETCH = 96
 # Sets at the threshold share 77 of 96 values on average; fewer than 45 has a chance of 1e-13.
 NEED = 45
-SHORT_LIST = 40
-BESIDE = 2
 # An estimate from 96 values strays from the true similarity by 0.04 as a rule.
 MARGIN = 0.25
 
@@ -83,7 +83,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _listed(classes: DataFrame, threshold: float) -> DataFrame:
-    """Each class under the sketch values that a similar one must share: (id, n, value)."""
+    """Each class under the sketch values that a similar one must share: (id, n, common, value).
+
+    ``common`` counts how often all its values are used.
+    """
     values = classes.select("id", F.col("n_shingles").alias("n"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
     small = F.ceil(F.lit(threshold) * F.col("n"))
@@ -93,8 +96,9 @@ def _listed(classes: DataFrame, threshold: float) -> DataFrame:
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("v"))
         .where(F.size("v") >= need)
-        .select("id", "n", F.explode(F.slice("v", F.lit(1), (F.size("v") - need + 1).cast("int"))).alias("v"))
-        .select("id", "n", "v.value")
+        .withColumn("common", F.aggregate("v", F.lit(0).cast("long"), lambda total, v: total + v["uses"]))
+        .select("id", "n", "common", F.explode(F.slice("v", F.lit(1), (F.size("v") - need + 1).cast("int"))).alias("v"))
+        .select("id", "n", "common", "v.value")
     )
 
 
@@ -144,22 +148,15 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, threshold: floa
     classes = classes.select("digest", "c.*").checkpoint()
     listed = _listed(classes, threshold).checkpoint()
 
-    length = listed.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    listed = listed.join(length, "value")
-    alike = F.col("l.n") >= F.lit(threshold) * F.col("r.n")
-
-    def together(left: DataFrame, right: DataFrame, condition) -> DataFrame:
-        found = left.alias("l").join(right.alias("r"), (F.col("l.value") == F.col("r.value")) & condition)
-        return found.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
-
-    earlier = F.struct("l.n", "l.id") < F.struct("r.n", "r.id")
-    short = listed.where(F.col("length") <= SHORT_LIST)
-    long = listed.where(F.col("length") > SHORT_LIST)
+    lists = listed.groupBy("value").agg(
+        F.count("*").alias("length"), F.max_by("id", F.struct("common", "id")).alias("hub")
+    )
+    listed = listed.join(lists.where("length > 1"), "value")
     order = Window.partitionBy("value").orderBy(F.xxhash64("value", "id"), "id")
-    beside = [long.select("id", F.lead("id", k).over(order).alias("next")) for k in range(1, BESIDE + 1)]
-    near = beside[0].union(beside[1]).where("next is not null")
-    near = near.select(F.least("id", "next").alias("a"), F.greatest("id", "next").alias("b"))
-    pairs = together(short, short, earlier & alike).union(near).distinct().checkpoint()
+    beside = listed.withColumn("next", F.lead("id").over(order))
+    near = beside.select("id", F.explode(F.array("next", "hub")).alias("other")).where("id <> other")
+    pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
+    long = listed.where("length > 2")
 
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(long.select("id")).distinct()
     sets = _sets(docs.join(members, "id", "left_semi"), shingle).checkpoint()
@@ -174,7 +171,9 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, threshold: floa
     apart = apart.join(split.where("x <> y").select("value", "main"), "value")
     differ = (F.col("l.component") != F.col("r.component")) & (F.col("l.n") >= threshold * F.col("r.n"))
     differ &= F.col("r.n") >= threshold * F.col("l.n")
-    rest = together(apart.where("component <> main"), apart, differ).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    found = apart.where("component <> main").alias("l").join(apart.alias("r"), (F.col("l.value") == F.col("r.value")) & differ)
+    rest = found.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    rest = rest.join(pairs, ["a", "b"], "left_anti").checkpoint()
     more = _similar(rest, small, sets, threshold).checkpoint()
     if not more.isEmpty():
         joined = connected_components(links.union(more)).checkpoint()
