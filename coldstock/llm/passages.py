@@ -29,7 +29,7 @@ from coldstock.llm.textarrays import find_words, mix, range_hashes, slices, text
 SHORT = 8
 SPANS = "id long, start long, length long, source_id long, source_start long"
 # Packed numpy arrays: one value per run, then one hash per edge.
-RUNS = {"minimiser": np.uint64, "id": np.int64, "start": np.int32, "length": np.int32, "edges": np.uint32}
+RUNS = {"minimiser": np.uint64, "id": np.int64, "start": np.int32, "length": np.int32, "edges": np.uint64}
 
 
 def compact(ids: np.ndarray, start: np.ndarray, source_ids: np.ndarray, source_start: np.ndarray) -> pa.RecordBatch:
@@ -86,14 +86,14 @@ def _edges(size: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         bucket = (mix(least[run]) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         of_edge = np.argsort(np.repeat(bucket, length), kind="stable")
-        packed = (edge[of_edge] >> np.uint64(32)).astype(np.uint32)
+        edge = edge[of_edge]
         cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
         edge_cut = np.append(0, np.cumsum(length[order]))[cut]
         columns = [x[run][order].astype(t) for x, t in zip((least, ids, start), RUNS.values(), strict=False)]
         columns.append(length[order].astype(np.int32))
         full = np.flatnonzero(np.diff(cut))
         blobs = [[c[cut[b] : cut[b + 1]].tobytes() for b in full] for c in columns]
-        blobs.append([packed[edge_cut[b] : edge_cut[b + 1]].tobytes() for b in full])
+        blobs.append([edge[edge_cut[b] : edge_cut[b + 1]].tobytes() for b in full])
         yield pa.RecordBatch.from_arrays(
             [pa.array(full), *(pa.array(b, pa.binary()) for b in blobs), pa.nulls(len(full), pa.binary())], names
         )

@@ -74,6 +74,14 @@ def test_repeated_passages(docs):
     assert by_id(passages.remove_repeated_passages(docs)) == expected
 
 
+@pytest.mark.parametrize("pallets", [(234720, 320237), (75622, 84388)])
+def test_passages_that_differ_in_one_word_stay(spark, pallets):
+    """The hashes of these windows begin with the same 32 bits, and a phrase in both is their minimiser."""
+    text = "aisle 76894 holds frozen mango in sealed boxes and pallet {} waits there until the next loading truck comes in"
+    one, two = (spark.createDataFrame([(n, text.format(n))], "doc_id long, text string") for n in pallets)
+    assert by_id(passages.remove_repeated_passages(one.union(two))) == {n: (20, 0, text.format(n)) for n in pallets}
+
+
 def test_repeated_byte_strings(docs):
     raw, size = [(t or "").encode() for t in TEXTS], 200
     count = Counter(b[a : a + size] for b in raw for a in range(len(b) - size + 1))
