@@ -3,7 +3,8 @@
 The patterns find assignments (``token = "..."``), cloud access keys and long hexadecimal
 strings. The field then tags every word as the begin of a secret, its inside or outside,
 from the word's shape, the words before it and whether the text looks like code, and so
-finds secrets that no pattern describes. It learns from the pattern's own finds in at most
+finds secrets that no pattern describes, and the rest of words that a pattern covers only in
+part; such words are tagged whole. It learns from the pattern's own finds in at most
 ``SAMPLE`` texts with matches and as many others, chosen by hash; all texts are scanned.
 
 A word whose best tag is *outside* whatever its neighbours are needs no search. Viterbi
@@ -250,6 +251,15 @@ def learn_field(texts: DataFrame, sample: int = SAMPLE) -> Field | None:
 # --- scanning ------------------------------------------------------------------------
 
 
+def reaches_beyond(spans: list[Span], start: int, end: int) -> bool:
+    """Whether ``spans``, ordered by start, leave out any place from ``start`` to ``end``."""
+    for span in spans:
+        if span.start > start:
+            break
+        start = max(start, span.end)
+    return start < end
+
+
 def scan(texts: pa.Array, field: Field | None) -> dict[int, tuple[list[Span], list[Span]]]:
     """For each text with secrets, what the patterns find and what the field adds."""
     data, offsets = text_bytes(texts)
@@ -270,7 +280,7 @@ def scan(texts: pa.Array, field: Field | None) -> dict[int, tuple[list[Span], li
         start = len(raw[begin : words.start[a]].decode())
         end = start + len(raw[words.start[a] : words.end[b - 1]].decode())
         base, more = found.setdefault(i, ([], []))
-        if all(end <= s.start or s.end <= start for s in base):
+        if reaches_beyond(base, start, end):
             more.append(Span(start, len(PATTERNS), end))
     return found
 

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,23 @@ def test_secrets_of_patterns_and_field(spark):
     assert clean[60] == (BODY,) and clean[62] == (None,) and secret[0] not in clean[0][0]
 
 
+def test_tagged_words_that_reach_beyond_a_pattern(spark):
+    # Made-up credentials.
+    pair, quoted, plain = f"AKIA{'Q7' * 8}:wJal/rXUt+nFEMI", 'password="Tr0ub4dor!xyz99"', "0123456789abcdef" * 2
+    docs = spark.createDataFrame([(0, f"use {pair} now"), (1, f"use {quoted} now"), (2, f"use {plain} now")], "i long, text string")
+    weights = np.zeros((len(secrets.FEATURES), 3))
+    weights[secrets.FEATURES.index("length 24+"), secrets.BEGIN] = 2
+    weights[secrets.FEATURES.index("bias"), secrets.OUTSIDE] = 1
+    field = secrets.Field(weights, np.zeros((3, 3)))
+    found = {i: row[3:] for i, row in by_id(secrets.find_secrets(docs, field)).items()}
+    assert found == {
+        0: ("access:4:24", f"access:4:24,tagged:4:{4 + len(pair)}"),
+        1: ("assign:4:23", f"assign:4:23,tagged:4:{4 + len(quoted)}"),
+        2: ("hex:4:36", "hex:4:36"),
+    }
+    assert by_id(secrets.redact_secrets(docs, field)) == dict.fromkeys(range(3), ("use [secret] now",))
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     """Two made-up languages; a state that stays with one of them predicts the next word better."""
     words = [[f"{p}{k}" for k in range(40)] for p in ("ka", "lo")]
