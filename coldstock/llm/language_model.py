@@ -5,10 +5,11 @@ others are grouped by their ending. A word of such a group then has its share of
 tokens, so every word, also an unknown one, has a probability. Each text closes with an end
 token.
 
-Baum-Welch starts on up to 1,024 tokens each of ``SAMPLE`` texts, which only sets the starting point. Then ``ROUNDS``
-passes over all training texts follow: every task counts expected steps and emissions, Spark
-adds them up by class, and the new weights go back to the tasks. Their size depends on the
-number of classes, not on the corpus. Texts are scored whole by the scaled forward recursion.
+Baum-Welch passes over all training texts, each as a whole, until a pass raises the log10
+probability per token by less than ``LEAST_GAIN``. In a pass every task counts expected steps
+and emissions, Spark adds them up by class, and the new weights go back to the tasks. Their
+size depends on the number of classes, not on the corpus. Texts are scored whole by the scaled
+forward recursion.
 
 Counts of all words stay in a table. The most frequent ones, bounded in number, are sent to
 the tasks; the rest are joined to the texts that hold them. Null and empty texts consist of
@@ -43,8 +44,8 @@ OWN = 12_000
 ENDINGS = 2_048
 CLASSES = OWN + ENDINGS
 STATES = 8
-SAMPLE, SAMPLE_ROUNDS, ROUNDS = 1_500, 25, 3
-BLOCK = 64
+LEAST_GAIN = 1e-3  # log10 probability per token
+TOKENS = 400_000
 PARTIAL_WORDS = 400_000
 
 
@@ -170,47 +171,49 @@ class Model(NamedTuple):
     emit: np.ndarray  # class by state
 
 
-def _blocks(sequences: list[np.ndarray]) -> np.ndarray:
-    """Sequences cut into rows of ``BLOCK`` classes, the rest filled with -1."""
-    rows = [-(-len(s) // BLOCK) for s in sequences]
-    out = np.full((sum(rows), BLOCK), -1, np.int64)
-    at = 0
-    for s, n in zip(sequences, rows, strict=True):
-        out[at : at + n].ravel()[: len(s)] = s
-        at += n
-    return out
-
-
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One expectation step: how often states start, follow each other and emit each class."""
-    starts, steps = np.zeros(STATES), np.zeros((STATES, STATES))
-    emits = np.zeros((CLASSES, STATES))
-    blocks = _blocks(sequences)
-    for part in np.array_split(blocks, max(1, len(blocks) // 2048)):
-        used = part >= 0
-        emit = model.emit[np.maximum(part, 0)]
-        emit[~used] = 1
-        ahead, scale = np.empty_like(emit), np.empty(part.shape)
-        for t in range(BLOCK):
-            now = (ahead[:, t - 1] @ model.step if t else model.start) * emit[:, t]
-            scale[:, t] = now.sum(1)
-            ahead[:, t] = now / scale[:, t, None]
-        behind = np.ones((len(part), STATES))
-        for t in range(BLOCK - 1, -1, -1):
-            state = ahead[:, t] * behind
-            state /= state.sum(1, keepdims=True)
-            emit_now = emit[:, t] * behind / scale[:, t, None]
-            if t:
-                both = used[:, t]
-                steps += model.step * (ahead[both, t - 1].T @ emit_now[both])
-                behind = emit_now @ model.step.T
-            else:
-                starts += state.sum(0)
-            ahead[:, t] = state
-        flat, weight = part[used], ahead[used]
+def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """One expectation step over whole sequences: how often states start, follow each other and emit each class.
+
+    The last value is the log10 probability of all sequences.
+    """
+    starts, steps, emits, score = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES)), 0.0
+    sequences = sorted(sequences, key=len, reverse=True)
+    total = np.cumsum([len(s) for s in sequences])
+    cuts = np.flatnonzero(np.diff(total // TOKENS)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(sequences)], strict=True):
+        # tokens ordered by place, then by sequence; the longest sequences come first
+        length = np.array([len(s) for s in sequences[a:b]])
+        active = np.searchsorted(-length, -np.arange(length[0]), "left")
+        at = np.append(0, np.cumsum(active))
+        row = np.repeat(np.arange(len(length)), length)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+        classes = np.empty(len(row), np.int64)
+        classes[at[place] + row] = np.concatenate(sequences[a:b])
+        emit = model.emit[classes]
+        ahead, scale = np.empty_like(emit), np.empty(len(emit))
+        bounds = list(zip(at.tolist(), at[1:].tolist(), strict=False))
+        before = np.tile(model.start, (len(length), 1))
+        for i, j in bounds:
+            now = before[: j - i] * emit[i:j]
+            scale[i:j] = now.sum(1)
+            now /= scale[i:j, None]
+            ahead[i:j] = now
+            before = now @ model.step
+        emit /= scale[:, None]
+        state, after = ahead.copy(), np.ones((0, STATES))
+        for i, j in reversed(bounds):
+            n = len(after)
+            state[i : i + n] *= after  # nothing follows the sequences that end here
+            emit[i : i + n] *= after
+            after = emit[i:j] @ model.step.T
+        first = len(length)
+        previous = np.arange(first, len(emit)) - np.repeat(active[:-1], active[1:])
+        starts += state[:first].sum(0)
+        steps += model.step * (ahead[previous].T @ emit[first:])
         for k in range(STATES):
-            emits[:, k] += np.bincount(flat, weight[:, k], CLASSES)
-    return starts, steps, emits
+            emits[:, k] += np.bincount(classes, state[:, k], CLASSES)
+        score += float(np.log10(scale).sum())
+    return starts, steps, emits, score
 
 
 def new_model(starts: np.ndarray, steps: np.ndarray, emits: np.ndarray, prior: np.ndarray) -> Model:
@@ -247,31 +250,29 @@ def train(encoded: DataFrame, prior: np.ndarray) -> Model:
     rng = np.random.default_rng(7)
     noise = prior[:, None] * rng.uniform(0.5, 1.5, (CLASSES, STATES))
     model = new_model(np.ones(STATES), np.eye(STATES) * 50, noise * 1e5, prior)
-    sample = encoded.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select(F.substring("classes", 1, 2 * 16 * BLOCK).alias("classes"))
-    sample = [np.frombuffer(bytes(r.classes), np.uint16).astype(np.int64) for r in sample.collect()]
-    if not sample:
-        return model
-    for _ in range(SAMPLE_ROUNDS):
-        model = new_model(*expected_counts(model, sample), prior)
-    names = [f"s{k}" for k in range(STATES)]
-    for _ in range(ROUNDS):
+    names, last = [f"s{k}" for k in range(STATES)], -np.inf
+    schema = "row long, " + ", ".join(f"{n} double" for n in names)
+    while True:
         shared = spark.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((CLASSES + STATES + 1, STATES))
-            for batch in batches:
-                for at in range(0, batch.num_rows, 2000):
-                    starts, steps, emits = expected_counts(shared.value, _sequences(batch.slice(at, 2000)))
-                    total += np.vstack([emits, steps, starts])
+            total = np.zeros((CLASSES + STATES + 2, STATES))
+            for part in slices(batches, "classes"):
+                starts, steps, emits, score = expected_counts(shared.value, _sequences(part))
+                total += np.vstack([emits, steps, starts, np.full(STATES, score)])
             rows = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, k]) for k in range(STATES))], ["row", *names])
 
-        schema = "row long, " + ", ".join(f"{n} double" for n in names)
         sums = encoded.select("classes").mapInArrow(count, schema).groupBy("row").agg(*(F.sum(n) for n in names)).toPandas()
-        total = np.zeros((CLASSES + STATES + 1, STATES))
+        if sums.empty:
+            return model
+        total = np.zeros((CLASSES + STATES + 2, STATES))
         total[sums.row] = sums.iloc[:, 1:]
-        model = new_model(total[-1], total[CLASSES:-1], total[:CLASSES], prior)
-    return model
+        model = new_model(total[-2], total[CLASSES:-2], total[:CLASSES], prior)
+        score = total[-1, 0] / total[:CLASSES].sum()
+        if score - last < LEAST_GAIN:
+            return model
+        last = score
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:

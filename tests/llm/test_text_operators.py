@@ -203,6 +203,31 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert {r.n_tokens for r in rows if r.i >= 300} == {1}
 
 
+def test_expected_counts_follow_whole_sequences():
+    """Long sequences count as one, with the same sums as the forward and backward recursions step by step."""
+    rng = np.random.default_rng(3)
+    k = language_model.STATES
+    weights = [rng.uniform(0.1, 1, shape) for shape in (k, (k, k), (language_model.CLASSES, k))]
+    model = language_model.Model(weights[0] / weights[0].sum(), weights[1] / weights[1].sum(1, keepdims=True), weights[2])
+    sequences = [rng.integers(0, 9, n) for n in (1, 150, 70, 2, 70)]
+    starts, steps, emits, score = np.zeros(k), np.zeros((k, k)), np.zeros_like(model.emit), 0
+    for s in sequences:
+        ahead, behind = [model.start * model.emit[s[0]]], [np.ones(k)]
+        for c in s[1:]:
+            ahead.append(ahead[-1] @ model.step * model.emit[c])
+        for c in s[:0:-1]:
+            behind.insert(0, model.step @ (model.emit[c] * behind[0]))
+        whole = ahead[-1].sum()
+        starts += ahead[0] * behind[0] / whole
+        for t, c in enumerate(s):
+            emits[c] += ahead[t] * behind[t] / whole
+            if t:
+                steps += ahead[t - 1][:, None] * model.step * model.emit[c] * behind[t] / whole
+        score += np.log10(whole)
+    for found, expected in zip(language_model.expected_counts(model, sequences), (starts, steps, emits, score), strict=True):
+        np.testing.assert_allclose(found, expected)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id string, text string")
