@@ -39,8 +39,9 @@ from coldstock.session import new_run_folder
 
 #: Pairs sent to all tasks at most (16 bytes each); the others are joined.
 SENT_PAIRS = 1 << 21
-KEPT_WORDS = 150_000
+KEPT_WORDS = 40_000
 KEPT_BYTES = 64
+SLICE_BYTES = 1 << 20
 #: How byte-level tokenizers of this kind split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
@@ -291,7 +292,7 @@ def _aligned(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*given.value)
         row = TaskContext.get().partitionId() << 40
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE_BYTES):
             done = aligner.column(part.column(1))
             groups = [x.groups for x in done.words]
             word, first = done.word.tolist(), done.first.tolist()
