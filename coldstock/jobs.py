@@ -297,6 +297,10 @@ def stock_movements(spark: SparkSession, root: str) -> DataFrame:
     return movements.stock_movements(_depot(spark, root).lines)
 
 
+def fefo_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return movements.fefo_breaches(_depot(spark, root).lines)
+
+
 def report_correction_diff(spark: SparkSession, root: str) -> DataFrame:
     return _depot(spark, root).corrections
 
@@ -341,6 +345,15 @@ def pending_reports(spark: SparkSession, root: str) -> DataFrame:
     return incremental.pending_reports(discovered, tables.load_ledger(spark, root))
 
 
+def changed_after_load(spark: SparkSession, root: str) -> DataFrame:
+    """Only reports that the ledger shows as loaded are read and judged."""
+    landing = Landing.from_tables(spark, root)
+    loads = incremental.last_loads(tables.load_ledger(spark, root))
+    discovered = validation.discover(landing.listing)
+    loaded = discovered.join(loads, "source_file", "left_semi")
+    return incremental.changed_after_load(discovered, loads, ReportBatch(landing, attempted=loaded).verdicts)
+
+
 def ledger_orphans(spark: SparkSession, root: str) -> DataFrame:
     discovered = validation.discover(tables.report_files(spark, root))
     return incremental.ledger_orphans(tables.load_ledger(spark, root), discovered)

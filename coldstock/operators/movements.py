@@ -76,6 +76,39 @@ def stock_movements(fact: DataFrame) -> DataFrame:
     )
 
 
+def fefo_breaches(fact: DataFrame) -> DataFrame:
+    """Pallets dispatched although stock that expires earlier stayed behind, against first-expired, first-out.
+
+    Pallets of one customer, product, lot and expiry are interchangeable, so they are counted,
+    not matched one by one. Stock already expired at the cut-off can't be dispatched and breaks
+    no rule by staying; lines without an expiry are left out.
+    """
+    product = ("fecha_corte", "fecha_anterior", "cliente_key", "producto_key")
+    lot = ("cliente_key", "producto_key", "lote", "fecha_caducidad")
+    counted = shared(fact.groupBy("fecha_corte", *lot).agg(F.count(F.lit(1)).alias("n")))
+    steps = F.broadcast(cutoffs(counted).filter(F.col("fecha_anterior").isNotNull()))
+    dated = counted.filter(F.col("fecha_caducidad").isNotNull())
+    none = F.lit(0).cast("long")
+    now = dated.join(steps, "fecha_corte").select(*product, "lote", "fecha_caducidad", none.alias("antes"), F.col("n").alias("ahora"))
+    before = dated.withColumnRenamed("fecha_corte", "fecha_anterior").join(steps, "fecha_anterior").select(
+        *product, "lote", "fecha_caducidad", F.col("n").alias("antes"), none.alias("ahora")
+    )
+    lots = now.unionByName(before).groupBy(*product, "lote", "fecha_caducidad").agg(
+        F.sum("antes").alias("antes"), F.sum("ahora").alias("ahora")
+    )
+    waits = (F.least("antes", "ahora") > 0) & (F.col("fecha_caducidad") >= F.col("fecha_corte"))
+    expiries = lots.groupBy(*product, "fecha_caducidad").agg(
+        F.sum(F.greatest(F.col("antes") - F.col("ahora"), none)).alias("left"), F.bool_or(waits).alias("waits")
+    )
+    # One row per expiry date of a product, however many pallets it has.
+    of_product = Window.partitionBy(*product)
+    first = F.min(F.when(F.col("waits"), F.col("fecha_caducidad"))).over(of_product)
+    return expiries.withColumn("caducidad_pendiente", first).groupBy(*product, "caducidad_pendiente").agg(
+        F.sum("left").alias("salidas"),
+        F.sum(F.when(F.col("fecha_caducidad") > F.col("caducidad_pendiente"), F.col("left")).otherwise(none)).alias("infracciones"),
+    ).filter("infracciones > 0").select(*product, "salidas", "infracciones", "caducidad_pendiente")
+
+
 def customer_storage_days(fact: DataFrame) -> DataFrame:
     """Pallet-days and tonne-days of each customer per calendar month, to invoice storage.
 

@@ -25,16 +25,18 @@ class ReportBatch:
 
     ``attempted``, when given, restricts the batch to those discovered reports
     (``path, source_file``); by default every discovered report is attempted.
-    ``verdicts``, when given, are already materialised verdicts of the same
-    reports, reused instead of judging them again.
+    ``verdicts`` and ``buckets``, when given, are already materialised verdicts
+    and gate statistics of the same reports, reused instead of computed again.
     """
 
     def __init__(self, landing: Landing, rules: Rules = DEFAULT_RULES,
-                 attempted: DataFrame | None = None, verdicts: DataFrame | None = None):
+                 attempted: DataFrame | None = None, verdicts: DataFrame | None = None,
+                 buckets: DataFrame | None = None):
         self.landing = landing
         self.rules = rules
         self._attempted = attempted
         self._verdicts = verdicts
+        self._buckets = buckets
 
     @cached_property
     def discovered(self) -> DataFrame:
@@ -57,8 +59,22 @@ class ReportBatch:
 
     @cached_property
     def buckets(self) -> DataFrame:
+        """Gate statistics per report and bucket of sheet rows."""
+        if self._buckets is not None:
+            return self._buckets
         return validation.bucket_stats(self.rows, self.rules)
 
+    @cached_property
+    def stored(self) -> ReportBatch:
+        """This batch with its gate statistics stored, for plans that read them more than once.
+
+        Verdicts, winners and line numbers all derive from them, so the raw rows are scanned
+        once to judge the reports and once to clean the winners.
+        """
+        if self._buckets is not None:
+            return self
+        return ReportBatch(self.landing, self.rules, self._attempted, self._verdicts, analytics.shared(self.buckets))
+
     @cached_property
     def stats(self) -> DataFrame:
         return validation.file_stats(self.buckets)
@@ -88,10 +104,11 @@ class ReportBatch:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        kept_counts = self.buckets.join(
-            F.broadcast(self.winners.select("source_file")), "source_file", "left_semi"
+        batch = self.stored
+        kept_counts = batch.buckets.join(
+            F.broadcast(batch.winners.select("source_file")), "source_file", "left_semi"
         ).select("source_file", "bucket", "filas_con_codigo")
-        return fact.number_lines(self.clean, kept_counts)
+        return fact.number_lines(batch.clean, kept_counts)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -27,6 +27,9 @@ from coldstock.operators import dimensions
 from coldstock.operators.fact import empty_fact
 from coldstock.sources.ledger import exists
 
+# A text that no spreadsheet cell can hold. Read as null instead of the empty text, it keeps
+# empty texts (quoted in the file) apart from missing ones (nothing there).
+NO_CELL = "\0"
 DIMENSION_TABLES = ("dim_cliente", "dim_producto", "dim_fecha", "dim_ubicacion")
 
 
@@ -154,6 +157,7 @@ def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", NO_CELL)
         .option("multiLine", True)
         .option("enforceSchema", False)
         .schema(display)

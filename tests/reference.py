@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("report_rows", "report_files", "load_ledger", "chamber_capacity")
+TABLES = ("report_rows", "report_files", "load_ledger", "chamber_capacity", "depot_rows", "depot_files")
 
 
 def duck(root: str, sql: str) -> list[tuple]:

@@ -6,6 +6,9 @@ import datetime as dt
 from pathlib import Path
 
 from builders import landing, listing_row, raw_row
+from coldstock import schemas
+from coldstock.operators import incremental
+from coldstock.plans.batch import ReportBatch
 from coldstock.plans.load import LoadRun
 from coldstock.sinks import warehouse as W
 from coldstock.sources.ledger import exists, read_ledger
@@ -112,3 +115,32 @@ def test_ledger_with_byte_order_mark_and_missing_column_loads(spark, scratch):
         ("a.xlsx", "", "OK, loaded")]
     wh = W.Warehouse(scratch)
     assert run(spark, wh, [listing_row("a.xlsx")], [line("a.xlsx", 2)], T2).count() == 0
+
+
+def test_reports_that_changed_after_their_load(spark):
+    """Each flag alone, and names that no successful load has."""
+    early, late = dt.datetime(2026, 3, 12, 9, 0), dt.datetime(2026, 3, 12, 11, 0)
+    names = {"same": early, "newer": late, "rejected": early, "redated": early, "repeated": early, "failed": late, "Other": late}
+    files = [listing_row(f"{n}.xlsx", landed=at) for n, at in names.items()]
+    rows = [line(f"{n}.xlsx", 2, qty="-1" if n == "rejected" else "5") for n in names]
+    entry = lambda name, date, when=T1, state="PROCESADO": (f"{name}.xlsx", date, when, state, "", "", "")
+    ledger = spark.createDataFrame([
+        entry("same", "2026-03-01", "2026-03-11 10:00:00"), entry("same", "2026-03-11"), entry("newer", "2026-03-11"),
+        entry("rejected", "2026-03-11"), entry("redated", None), entry("repeated", "2026-03-01"), entry("repeated", "2026-03-11"),
+        entry("failed", "2026-03-01", state="ERROR"), entry("other", "2026-03-01"),
+    ], schemas.LEDGER)
+    batch = ReportBatch(landing(spark, files, rows))
+    found = incremental.changed_after_load(batch.discovered, incremental.last_loads(ledger), batch.verdicts)
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("newer.xlsx", T1, True, False, False), ("rejected.xlsx", T1, False, True, False), ("redated.xlsx", T1, False, False, True),
+    }
+
+
+def test_review_export_keeps_empty_texts_apart_from_missing_ones(spark, scratch):
+    rows = [line("a.xlsx", 2, client=""), line("a.xlsx", 3, client=None), line("a.xlsx", 4, client='A "quoted",\nname')]
+    clean = ReportBatch(landing(spark, [listing_row("a.xlsx")], rows)).clean
+    W.write_review_export(clean, scratch)
+    back = W.read_review_export(spark, scratch)
+    assert {r.archivo for r in back.collect()} == {"inventario_11-03-2026"}
+    assert sorted(map(str, back.select(*schemas.CLEAN_NAMES).collect())) == sorted(map(str, clean.select(*schemas.CLEAN_NAMES).collect()))
+    assert {r.cliente for r in back.collect()} == {"", None, 'A "quoted",\nname'}

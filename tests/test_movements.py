@@ -37,6 +37,31 @@ def test_a_product_that_comes_back_has_two_stays(spark):
     }
 
 
+def test_breaches_count_pallets_that_left_before_ones_that_expire_earlier(spark):
+    day = lambda n: D2 + dt.timedelta(days=n)
+    schema = "fecha_corte date, cliente_key string, producto_key string, lote string, fecha_caducidad date"
+    held = {
+        # (customer, product, lot, expiry): pallets at the first and second cut-off.
+        ("A", "P", "old", day(5)): (3, 1),  # two left, one waits
+        ("A", "P", "new", day(9)): (4, 1),  # three left although "old" waits
+        ("A", "P", None, day(9)): (1, 0),  # one more, without a lot
+        ("A", "P", "older", day(5)): (1, 0),  # as old as the one that waits: no breach
+        ("A", "P", "gone off", day(-1)): (1, 1),  # expired stock may stay
+        ("A", "P", "undated", None): (5, 5),
+        ("A", "Q", "new", day(9)): (1, 0),  # nothing of this product waits
+        ("A", "Q", "arrived", day(1)): (0, 2),  # new arrivals don't count
+        (None, "P", "today", day(0)): (1, 1),  # expires on the cut-off itself
+        (None, "P", "new", day(1)): (1, 0),
+        ("B", "P", "new", day(9)): (2, 2),
+    }
+    lines = [(date, *lot) for lot, counts in held.items() for date, n in zip((D1, D2), counts, strict=True) for _ in range(n)]
+    # A cut-off whose only line has no expiry is still the one before the next.
+    lines += [(D3, "A", "P", "undated", None), (D3 + dt.timedelta(days=1), "A", "P", "old", day(5))]
+    assert _rows(movements.fefo_breaches(spark.createDataFrame(lines, schema))) == {
+        (D2, D1, "A", "P", 7, 4, day(5)), (D2, D1, None, "P", 1, 1, day(0)),
+    }
+
+
 def test_movements_balance_and_tell_relocated_pallets(spark):
     fact = _fact(spark, (D1, "A", "P", 1, 1.0), (D1, "A", "P", 2, 1.0), (D1, None, "P", 3, 1.0),
                  (D2, "A", "P", 1, 1.0), (D2, "A", "P", 5, 1.0), (D2, "A", "P", 6, 1.0), (D2, "A", "Q", 7, 1.0))

@@ -34,6 +34,14 @@ def test_line_numbering_window_is_partitioned_by_report_and_bucket(spark, tiny):
     assert re.search(r"\], \[source_file#\d+\], \[bucket#\d+L ASC", offsets[0])
 
 
+def test_fact_build_scans_the_raw_rows_twice(spark, tiny):
+    """Once for the gate statistics, which are stored, and once to clean the winners' lines."""
+    batch = jobs.batch(spark, tiny)
+    scans = lambda df: len(re.findall(r"FileScan parquet \[[^\]]*sheet_row", plan_text(df)))
+    assert scans(batch.buckets) == 1
+    assert scans(batch.fact) == 1
+
+
 def test_date_filter_prunes_fact_partitions(spark, tiny, scratch):
     wh = W.Warehouse(scratch)
     W.write_fact_partitions(jobs.fact_snapshot_build(spark, tiny), wh.fact_path)
