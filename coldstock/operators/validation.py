@@ -123,9 +123,9 @@ def bucket_stats(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def file_stats(buckets: DataFrame) -> DataFrame:
-    """Per source_file totals of :func:`bucket_stats`."""
-    return buckets.groupBy("source_file").agg(
+def merge_stats(parts: DataFrame, *by: str) -> DataFrame:
+    """Merge statistics of disjoint rows into one row per key."""
+    return parts.groupBy(*by).agg(
         F.sum("filas").alias("filas"),
         F.sum("filas_con_codigo").alias("filas_con_codigo"),
         F.min("fila_fecha").alias("fila_fecha"),
@@ -135,6 +135,11 @@ def file_stats(buckets: DataFrame) -> DataFrame:
     )
 
 
+def file_stats(buckets: DataFrame) -> DataFrame:
+    """Per source_file totals of :func:`bucket_stats`."""
+    return merge_stats(buckets, "source_file")
+
+
 def cutoff_per_report(discovered: DataFrame, stats: DataFrame) -> DataFrame:
     """Cut-off of each readable report: the first parseable update time in sheet order."""
     readable = discovered.filter(F.col("read_error").isNull()).select("path", "source_file")

@@ -80,6 +80,14 @@ FACT_EXTRA = (
 FACT = StructType([StructField(n, t, True) for n, t in CLEAN_COLUMNS + FACT_EXTRA])
 FACT_NAMES = tuple(f.name for f in FACT.fields)
 
+# Gate statistics of a report's rows, per bucket of sheet rows.
+BUCKET_STATS = StructType(
+    [StructField("source_file", StringType())]
+    + [StructField(c, LongType()) for c in ("bucket", "filas", "filas_con_codigo", "fila_fecha")]
+    + [StructField("primera_fecha", DateType())]
+    + [StructField(c, LongType()) for c in ("negativos", "filas_malas")]
+)
+
 LEDGER_COLUMNS = (
     "archivo_original",
     "fecha_archivo",
