@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from coldstock import schemas
 from coldstock.sinks.warehouse import DIMENSION_TABLES, Warehouse
+from coldstock.sources.ledger import exists, names
 
 FACT, LEDGER = "fact_inventario", "control"
 SCHEMAS = {
@@ -76,17 +77,15 @@ class Versions:
     def new_load(self) -> LoadFolders:
         return LoadFolders(self.root, uuid.uuid4().hex)
 
-    def _numbers(self, spark: SparkSession, pattern: str) -> list[int]:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/versions/{pattern}")
-        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-        names = [x.getPath().toString().split("/versions/")[1] for x in found]
-        return sorted(int(x.split("/")[0]) for x in names)
+    def _started(self, spark: SparkSession) -> list[int]:
+        return sorted(map(int, names(spark, f"{self.root}/versions/*")))
 
     def published(self, spark: SparkSession) -> list[int]:
-        return self._numbers(spark, "*/_SUCCESS")
+        return [n for n in self._started(spark) if exists(spark, f"{self.root}/versions/{n}/_SUCCESS")]
 
     def latest(self, spark: SparkSession) -> int:
-        return max(self.published(spark), default=0)
+        started = reversed(self._started(spark))
+        return next((n for n in started if exists(spark, f"{self.root}/versions/{n}/_SUCCESS")), 0)
 
     def parts(self, spark: SparkSession, version: int) -> list[Part]:
         """The folders of a version: one for each cut-off, dimension and load."""
@@ -110,7 +109,7 @@ class Versions:
 
     def publish(self, spark: SparkSession, parts: list[Part]) -> int:
         """Make ``parts`` the next version, visible as a whole or not at all."""
-        version = max(self._numbers(spark, "*"), default=0) + 1
+        version = max(self._started(spark), default=0) + 1
         rows = spark.createDataFrame(parts, "tabla string, carga string, fecha_corte string")
         rows.coalesce(1).write.json(f"{self.root}/versions/{version}")
         return version

@@ -4,6 +4,7 @@ Layout under one root folder::
 
     fact_inventario/fecha_corte=YYYY-MM-DD/part-*.parquet
     dim_cliente/  dim_producto/  dim_fecha/  dim_ubicacion/
+    members/dim_cliente/fecha_corte=YYYY-MM-DD/   (and dim_producto: who is in which cut-off)
     review/archivo=inventario_DD-MM-YYYY/part-*.csv
     control/part-*.csv      (the load ledger, appended per run)
 
@@ -17,20 +18,23 @@ and converges.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from coldstock import rules as R
 from coldstock import schemas
 from coldstock.operators import dimensions
 from coldstock.operators.fact import empty_fact
-from coldstock.sources.ledger import exists
+from coldstock.sources.ledger import exists, names
 
 # A text that no spreadsheet cell can hold. Read as null instead of the empty text, it keeps
 # empty texts (quoted in the file) apart from missing ones (nothing there).
 NO_CELL = "\0"
 DIMENSION_TABLES = ("dim_cliente", "dim_producto", "dim_fecha", "dim_ubicacion")
+MEMBERS = {"dim_cliente": schemas.DIM_CUSTOMER, "dim_producto": schemas.DIM_PRODUCT}
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,9 @@ class Warehouse:
     def dim_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def members_path(self, name: str) -> str:
+        return f"{self.root}/members/{name}"
+
 
 def write_fact_partitions(fact: DataFrame, path: str) -> None:
     """Replace the partitions of the cut-offs present in ``fact``; keep all others.
@@ -100,6 +107,36 @@ def rebuild_dimensions(fact: DataFrame, capacity: DataFrame, wh: Warehouse,
     return {name: wh.dim_path(name) for name in tables}
 
 
+def update_dimensions(spark: SparkSession, written: list[date], capacity: DataFrame, wh: Warehouse,
+                      rules: R.Rules = R.DEFAULT_RULES) -> None:
+    """Bring the dimensions up to date after the cut-offs ``written`` were replaced.
+
+    The customers and products of each cut-off are kept beside the fact. Only those of the
+    written cut-offs are read from the fact anew, and of any that were never kept; the
+    dimensions are the distinct members over all cut-offs, equal to a rebuild from all history.
+    """
+    dates = lambda path: {x.split("=")[1] for x in names(spark, f"{path}/fecha_corte=*")}
+    for name, schema in MEMBERS.items():
+        path = wh.members_path(name)
+        new = dates(wh.fact_path) - dates(path) | {d.isoformat() for d in written}
+        if new:
+            fact = read_fact_history(spark, wh.fact_path).filter(F.col("fecha_corte").isin([date.fromisoformat(d) for d in new]))
+            members = fact.select("fecha_corte", *schema.fieldNames()).distinct()
+            members.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fecha_corte").parquet(path)
+    kept = {n: _members(spark, wh, n) for n in MEMBERS}
+    write_table(dimensions.dim_customer(kept["dim_cliente"]), wh.dim_path("dim_cliente"))
+    write_table(dimensions.dim_product(kept["dim_producto"]), wh.dim_path("dim_producto"))
+    write_table(dimensions.dim_date(kept["dim_cliente"]), wh.dim_path("dim_fecha"))
+    write_table(dimensions.dim_slot(capacity, rules), wh.dim_path("dim_ubicacion"))
+
+
+def _members(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    schema = StructType([*MEMBERS[name].fields, StructField("fecha_corte", DateType())])
+    if not exists(spark, wh.members_path(name)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(wh.members_path(name))
+
+
 def dimension_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """One row per dimension table with its row count, read back from storage."""
     parts = [

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from pathlib import Path
 
 from builders import landing, listing_row, raw_row
 from coldstock import schemas
-from coldstock.operators import incremental
+from coldstock.operators import dimensions, incremental
 from coldstock.plans.batch import ReportBatch
 from coldstock.plans.load import LoadRun
 from coldstock.sinks import warehouse as W
@@ -144,3 +145,33 @@ def test_review_export_keeps_empty_texts_apart_from_missing_ones(spark, scratch)
     assert {r.archivo for r in back.collect()} == {"inventario_11-03-2026"}
     assert sorted(map(str, back.select(*schemas.CLEAN_NAMES).collect())) == sorted(map(str, clean.select(*schemas.CLEAN_NAMES).collect()))
     assert {r.cliente for r in back.collect()} == {"", None, 'A "quoted",\nname'}
+
+
+def test_updated_dimensions_equal_a_rebuild_after_random_replacements(spark, scratch):
+    pick, wh = random.Random(4), W.Warehouse(scratch)
+    days = [dt.date(2026, 3, d) for d in range(1, 7)]
+    blank = dict.fromkeys(schemas.FACT_NAMES)
+
+    def replace(dates: list[dt.date]) -> None:
+        rows = []
+        for day in dates:
+            for _ in range(pick.randint(1, 4)):
+                who, what = pick.choice(["a", "A", "b", "c", None]), pick.choice("pqr")
+                rows.append(blank | {"fecha_corte": day, "cliente": who, "cliente_key": who and who.upper(), "codigo": what, "producto_key": what.upper()})
+        W.write_fact_partitions(spark.createDataFrame([tuple(r.values()) for r in rows], schemas.FACT), wh.fact_path)
+
+    replace(days[:3])  # written before members were kept
+    for k in range(5):
+        some = pick.sample(days, 2)
+        replace(some)
+        W.update_dimensions(spark, some, capacity(spark), wh)
+        fact = W.read_fact_history(spark, wh.fact_path)
+        for name, rebuilt in (("dim_cliente", dimensions.dim_customer(fact)), ("dim_producto", dimensions.dim_product(fact)), ("dim_fecha", dimensions.dim_date(fact))):
+            assert sorted(map(str, spark.read.parquet(wh.dim_path(name)).collect())) == sorted(map(str, rebuilt.collect())), (k, name)
+    # An old cut-off that can no longer be read does not matter to the next load.
+    old = next(d for d in days if Path(f"{scratch}/fact_inventario/fecha_corte={d}").exists())
+    for part in Path(f"{scratch}/fact_inventario/fecha_corte={old}").glob("*.parquet"):
+        part.write_bytes(b"unreadable")
+    new = [d for d in days if d != old][:1]
+    replace(new)
+    W.update_dimensions(spark, new, capacity(spark), wh)
