@@ -66,6 +66,7 @@ def whole_text_alignment(texts: list[str | None]) -> list[tuple]:
 
 
 def odd_texts() -> list[str | None]:
+    """Made-up texts of pieces that tokenizers treat in special ways."""
     bits = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "'s", "'", "''", "don't", "the", "The", "ing", "é", "è ", "\xa0", "　",
             "▁", "<s>", "<|endoftext|>", ".", ",'", "'ll", "12", "345", "中文", "🙂", "\x00", "\x85", "-", "a", "zq", "ﬁ", "́"]
     pick = random.Random(3)

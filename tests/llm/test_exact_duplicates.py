@@ -34,6 +34,7 @@ def by_dictionary(batches: list[list[tuple]]) -> list[tuple]:
 
 
 def odd_rows(count: int, first: int = 0) -> list[tuple]:
+    """Made-up short texts that often differ in white space only; a third are one text."""
     pick = random.Random(count + first)
     bits = ["a", "A", " ", "  ", "\t", "\n", "\r\n", "\x0b", "\x0c", "\x1c", "\xa0", "é", "é", "\x00", "🙂"]
     rows = ["".join(pick.choices(bits, k=pick.randint(0, 3))) for _ in range(count)]
