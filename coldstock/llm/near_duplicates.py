@@ -12,8 +12,9 @@ the full sets. Links join classes into components.
 Each list first pairs its members with the one next to them, in an order of the list's own,
 and with its hub: the member that shares its values with most other texts, as an original
 does among its edited copies. The pairs thus grow with the lists, not with their squares.
-Classes that are joined by then need no more links; only pairs of members that are still
-apart are tried next, all of them, so no link between components is lost.
+Classes that are joined by then need no more links. Members of a list that are still apart are
+compared by their full sets next: a similar pair must share one of the rarest values of both, so
+texts that only have a common passage are not paired, and no link between components is lost.
 
 Texts with fewer words than a shingle have one shingle of all their words. Null and empty
 texts have none and are linked with nothing.
@@ -38,6 +39,7 @@ SKETCH = 96
 NEED = 45
 # An estimate from 96 values strays from the true similarity by 0.04 as a rule.
 MARGIN = 0.25
+BATCH = 10_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -102,6 +104,40 @@ def _listed(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _rare_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (id, set, component) that may reach the threshold, from different components.
+
+    The values of each set are put in one order, the rarest first. From the first value that a similar
+    pair shares, both sets have at least ``threshold / (1 + threshold)`` of their joint size left, so
+    only the first values of each set are compared, fewer for the smaller set of a pair.
+    """
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                values = pa.array(np.frombuffer(row.column("set")[0].as_buffer(), np.int64))
+                for at in range(0, len(values), BATCH):
+                    part = values[at : at + BATCH]
+                    same = [pa.repeat(x, len(part)) for x in (row.column("id")[0], len(values), row.column("component")[0])]
+                    yield pa.RecordBatch.from_arrays([*same, part], ["id", "n", "component", "value"])
+
+    values = sets.select("id", "component", "set").mapInArrow(explode, "id long, n long, component long, value long").checkpoint()
+    shared = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
+    ordered = values.join(shared, "value").groupBy("id", "n", "component").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("v")
+    )
+    places = ordered.select("id", "n", "component", F.size("v").alias("size"), F.posexplode("v").alias("at", "v"))
+    listed = places.select("id", "n", "component", "v.value", (F.col("size") - F.col("at")).alias("left"))
+    need = lambda total: total * (threshold / (1 + threshold)) - 1e-6
+    listed = listed.where(F.col("left") >= threshold * F.col("n") - 1e-6).checkpoint()
+    small, large = listed.where(F.col("left") >= need(2 * F.col("n"))).alias("s"), listed.alias("l")
+    fits = F.least("s.left", "l.left") >= need(F.col("s.n") + F.col("l.n"))
+    fits &= (F.col("s.component") != F.col("l.component")) & (F.struct("s.n", "s.id") < F.struct("l.n", "l.id"))
+    found = small.join(large, (F.col("s.value") == F.col("l.value")) & fits)
+    return found.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
 
@@ -164,15 +200,10 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, threshold: floa
     links = _similar(pairs, small, sets, threshold).checkpoint()
     joined = connected_components(links).checkpoint()
 
-    apart = long.join(joined, long.id == joined.node, "left").select(
-        "id", "n", "value", F.coalesce("component", "id").alias("component")
-    )
-    split = apart.groupBy("value").agg(F.mode("component").alias("main"), F.min("component").alias("x"), F.max("component").alias("y"))
-    apart = apart.join(split.where("x <> y").select("value", "main"), "value")
-    differ = (F.col("l.component") != F.col("r.component")) & (F.col("l.n") >= threshold * F.col("r.n"))
-    differ &= F.col("r.n") >= threshold * F.col("l.n")
-    found = apart.where("component <> main").alias("l").join(apart.alias("r"), (F.col("l.value") == F.col("r.value")) & differ)
-    rest = found.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    placed = long.join(joined, long.id == joined.node, "left").select("id", "value", F.coalesce("component", "id").alias("component"))
+    ends = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = placed.join(ends.where("x <> y"), "value").select("id", "component").distinct().checkpoint()
+    rest = _rare_pairs(sets.join(apart, "id"), threshold)
     rest = rest.join(pairs, ["a", "b"], "left_anti").checkpoint()
     more = _similar(rest, small, sets, threshold).checkpoint()
     if not more.isEmpty():

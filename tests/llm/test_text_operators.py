@@ -121,6 +121,33 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert all(found[100 + i][1] == 100 + i for i in range(60))
 
 
+def test_links_equal_those_of_all_pairs(spark):
+    """Many edits of one text, some just too far apart, beside texts that share a long passage and little else."""
+    rng = np.random.default_rng(5)
+    base = [f"b{k}" for k in range(150)]
+    texts = []
+    for i in range(160):
+        words = list(base)
+        for k in rng.choice(150, 1 + i % 12, replace=False):
+            words[k] = f"edit{i}x{k}" if i % 3 else f"edit{k}"
+        texts.append(" ".join(words))
+    passage = [f"p{k}" for k in range(100)]
+    texts += [" ".join(passage + [f"own{i // 2}x{k}" for k in range(10 + i % 30)]) for i in range(160)]
+    sets = [{tuple(w[a : a + 4]) for a in range(len(w) - 3)} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+    links = [(a, b) for b in least for a in range(b) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    for _ in texts:
+        before = list(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+        if least == before:
+            break
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicate_components(docs, shingle=4))
+    assert 20 < len(set(least)) < 300
+    assert [found[i] for i in range(len(texts))] == [(len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, least, strict=True))]
+
+
 def test_quality_counts_and_verdict(docs):
     found = by_id(quality.judge_texts(docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"))))
     for i, text in enumerate(TEXTS):
