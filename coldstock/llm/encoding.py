@@ -37,7 +37,9 @@ from coldstock.llm.textarrays import (
 
 MEAN_WORDS = 128
 KEPT_CHUNKS = 8_000
-KEPT_WORDS = 200_000
+KEPT_WORDS = 50_000
+# A slice of text needs some 40 times its size while it is encoded.
+ENCODED_BYTES = 1 << 20
 LETTER = byte_table(bytes([*range(65, 91), *range(97, 123)]))
 MARK = byte_table(b"0123456789!\"#$%&()*+,-./:;=?@[\\]^_`{}~")
 
@@ -199,7 +201,7 @@ def _encoded(docs: DataFrame, tokenizer: str | Path, columns: str, show) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
-        for part in slices(batches, text):
+        for part in slices(batches, text, ENCODED_BYTES):
             done = encode.column(part.column(1))
             yield pa.RecordBatch.from_arrays(
                 [
