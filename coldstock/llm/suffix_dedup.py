@@ -8,7 +8,8 @@ Strings are dealt out by their minimiser, the smallest hash among the short stri
 so equal strings meet. Neighbouring strings mostly share it and form a run. A run that occurs
 again as a whole needs no more work: counting finds it, with sums combined before the shuffle,
 however many copies there are. What is left are the runs at the edge of repeated passages,
-which share a minimiser but differ somewhere. One of each kind goes to a task, in shards.
+which share a minimiser but differ somewhere. One of each kind goes to a task, where those that
+differ from all others on both sides of the minimiser are left out. The rest is put in shards.
 Each shard is sorted by itself into its Burrows-Wheeler transform. The shards are then merged
 by refining their interleave: one pass over the transforms for every two bytes of the common
 prefix, without sorting suffixes anew. In the end, suffixes with a common prefix of ``size``
@@ -32,6 +33,7 @@ from coldstock.session import new_run_folder
 
 SHORT = 32
 SHARD_BYTES = 1 << 20
+GROUP_BYTES = 2 << 20
 # UTF-8 has no byte above 244; with a terminator, a pair of symbols fits into 16 bits.
 SYMBOLS = 246
 RUNS = "least long, digest long, inner boolean, id long, start long, length long"
@@ -154,17 +156,52 @@ def repeated_starts(strings: list[bytes], own: list[int], size: int) -> list[np.
     return [hit[b : b + n] for b, n in zip(begin.tolist(), own, strict=True)]
 
 
+def may_repeat(least: np.ndarray, strings: list[bytes], size: int) -> np.ndarray:
+    """Which strings may hold ``size`` bytes that another one of the same minimiser holds too.
+
+    Around its minimiser, a string of ``size`` bytes reaches half of the rest to the left or to the
+    right, so two strings that share one are equal there. Strings are kept without this test where
+    the minimiser occurs more than once in one of them.
+    """
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    end = np.cumsum([len(s) for s in strings])
+    value = BYTE_VALUE[data]
+    at = np.arange(len(data) - SHORT + 1)
+    of = np.repeat(np.arange(len(strings)), np.diff(end, prepend=0))[: len(at)]
+    hit = np.flatnonzero((range_hashes(value, at, at + SHORT) == least[of]) & (at + SHORT <= end[of]))
+    of, first, count = np.unique(of[hit], return_index=True, return_counts=True)
+    at, reach = hit[first], (size - SHORT) // 2
+    keep = np.isin(least, least[of[count > 1]])
+    begin = end - np.diff(end, prepend=0)
+    for a, b in ((at - reach, at + SHORT), (at, at + SHORT + reach)):
+        inside = np.flatnonzero((a >= begin[of]) & (b <= end[of]))
+        _, which, uses = np.unique(range_hashes(value, a[inside], b[inside]), return_inverse=True, return_counts=True)
+        keep[of[inside[uses[which] > 1]]] = True
+    return keep
+
+
 def _merged(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [row for batch in batches for row in batch.to_pylist()]
-    if not rows:
-        return
-    found = repeated_starts([r["bytes"] for r in rows], [r["length"] for r in rows], size)
+    rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda r: r["least"])
+    group, total = [], 0
+    for row, after in zip(rows, [*rows[1:], None], strict=True):
+        group.append(row)
+        total += len(row["bytes"])
+        if after is None or total >= GROUP_BYTES and after["least"] != row["least"]:
+            yield _repeats_of(group, size)
+            group, total = [], 0
+
+
+def _repeats_of(rows: list[dict], size: int) -> pa.RecordBatch:
+    """The repeated strings among pieces that hold all those of their minimisers."""
+    least = np.array([r["least"] for r in rows], np.int64).view(np.uint64)
+    rows = [rows[i] for i in np.flatnonzero(may_repeat(least, [r["bytes"] for r in rows], size))]
+    found = repeated_starts([r["bytes"] for r in rows], [r["length"] for r in rows], size) if rows else []
     out = []
     for row, hit in zip(rows, found, strict=True):
         edge = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
         out += [(row["least"], row["digest"], int(a), int(b - a)) for a, b in edge]
     columns = list(zip(*out, strict=True)) or [[]] * 4
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["least", "digest", "offset", "count"])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["least", "digest", "offset", "count"])
 
 
 def repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
@@ -173,6 +210,9 @@ def repeated_strings(docs: DataFrame, size: int = 200) -> DataFrame:
     folder = new_run_folder(docs.sparkSession, "strings")
     docs.mapInArrow(lambda batches: _runs(size, batches), RUNS).write.parquet(f"{folder}/runs")
     runs = docs.sparkSession.read.parquet(f"{folder}/runs")
+    again = runs.groupBy("least").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).where("n > 1 or inner")
+    runs.join(again.select("least"), "least", "left_semi").write.parquet(f"{folder}/again")
+    runs = docs.sparkSession.read.parquet(f"{folder}/again")
     one = F.min(F.struct("id", "start", "length")).alias("one")
     kinds = runs.groupBy("least", "digest").agg(F.count("*").alias("n"), F.max("inner").alias("inner"), one)
     kinds.write.parquet(f"{folder}/kinds")

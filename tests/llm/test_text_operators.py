@@ -83,8 +83,20 @@ def test_passages_that_differ_in_one_word_stay(spark, pallets):
     assert by_id(passages.remove_repeated_passages(one.union(two))) == {n: (20, 0, text.format(n)) for n in pallets}
 
 
-def test_repeated_byte_strings(docs):
-    raw, size = [(t or "").encode() for t in TEXTS], 200
+def _passage_texts() -> list[str]:
+    """A passage in a third of the texts, cut at either end, and periodic texts that share parts of a period."""
+    rng = np.random.default_rng(2)
+    own = lambda n: "".join(map(chr, rng.integers(97, 123, n)))
+    passage, period = own(300), own(45)
+    texts = [f"{own(60)}{passage[int(a) : 300 - int(b)]}{own(60)}" for a, b in rng.integers(0, 70, (40, 2))]
+    return texts + [own(400) for _ in range(70)] + [own(30) + (period * 9)[i : 205 + 5 * i] + own(30) for i in range(9)]
+
+
+@pytest.mark.parametrize("texts", [TEXTS, _passage_texts()], ids=["odd texts", "shared passage"])
+def test_repeated_byte_strings(spark, monkeypatch, texts):
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 2000)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    raw, size = [(t or "").encode() for t in texts], 200
     count = Counter(b[a : a + size] for b in raw for a in range(len(b) - size + 1))
     found = by_id(suffix_dedup.remove_repeated_strings(docs, size))
     for i, b in enumerate(raw):
