@@ -4,15 +4,19 @@ Simple rules come first: a text with fewer than ``MIN_WORDS`` words fails, and s
 of which more than half the words lie in three-word windows that the text repeats.
 
 For the others, a minimum-covariance-determinant estimate per language and source gives
-the centre and spread of the ordinary texts: starting from medians, each step takes the
-``CORE`` share of a group's texts that lie closest and estimates again from those. Texts
-whose Mahalanobis distance from the centre is beyond ``CUTOFF`` are rejected.
-
-Everything is a DataFrame expression. Sums are combined before any shuffle, so one source
-may hold most of the rows. Null and empty texts have no words and fail. Null languages
-and sources are groups of their own. Sources with fewer than ``MIN_GROUP`` texts of a
-language that pass the simple rules share one estimate per language; where even that has
-too few, all such texts are kept.
+the centre and spread of the ordinary texts. Each group has several starts. A step takes the
+``CORE`` share of the group's texts that lie closest to the centre and estimates again from
+those, which makes the determinant of the covariance fall; once it falls no more anywhere,
+each group keeps the start with the least determinant. Texts whose Mahalanobis distance from
+the centre is beyond ``CUTOFF`` are rejected.
+
+Groups of all sizes are treated alike: a source counts the texts of its language as ``PRIOR``
+more texts of its own, and a language those of the whole corpus. That decides where a group has
+few texts and vanishes where it has many.
+
+Everything is a DataFrame expression. Sums are combined before any shuffle and joins are
+salted, so one source may hold most of the rows. Null and empty texts have no words and fail.
+Null languages and sources are groups of their own. Repeated rows get the same verdict.
 """
 
 from __future__ import annotations
@@ -30,14 +34,22 @@ MAX_REPEATED = 0.5
 CORE = 0.75
 # Spread of a normal sample of four statistics over that of its closest CORE share.
 CORE_SCALE = 1.486
-STEPS = 4
-MIN_GROUP = 50
+# Steps end when no logarithm of a determinant falls by more than this, or after MAX_STEPS.
+LEAST_FALL = 0.01
+MAX_STEPS = 20
+STARTS = (0.25, 0.5, 0.75)
+PRIOR = 20
 CUTOFF = 25.0
+SALTS = 16
 SPACES = r"[ \t-\r]+"
 # The statistics and the least standard deviation assumed for each, so that a group of
 # very uniform texts does not reject small differences.
 FLOORS = {"word_length": 0.05, "symbols": 0.05, "repeated": 0.1, "capitals": 0.05}
-PAIRS = list(combinations_with_replacement(range(len(FLOORS)), 2))
+# The standard deviations assumed for a corpus of which nothing is known yet.
+WIDE = (0.5, 0.5, 0.3, 0.5)
+VALUES = range(len(FLOORS))
+PAIRS = list(combinations_with_replacement(VALUES, 2))
+ESTIMATE = [*(f"m{i}" for i in VALUES), *(f"l{j}{i}" for i, j in PAIRS)]
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,33 +60,29 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more, the first included.
 
-    Each window is one number: its hash, cut by as many bits as its place needs, then the
-    place. Once sorted, equal windows are neighbours. Their places, sorted again, give the
-    words they cover: three each, or less where the next one begins earlier.
+    Windows are sorted by their hash, so equal ones are neighbours. Their places, sorted again,
+    give the words they cover: three each, or less where the next one begins earlier.
     """
-    shift = lambda name, x, bits: F.call_function(name, x, bits)
-
-    def count(w: Column, bits: Column) -> Column:
-        def places_of_repeats(keys: Column) -> Column:
-            window = lambda x: shift("shiftrightunsigned", x, bits)
-            beside = lambda x, i: let(
-                window(x), lambda y: (y == window(F.get(keys, i + 1))) | (y == window(F.get(keys, i - 1)))
-            )
-            place = lambda x: x - shift("shiftleft", window(x), bits)
-            return F.sort_array(F.transform(F.filter(keys, beside), place))
-
-        hashed = F.transform(
-            w, lambda x, i: shift("shiftleft", F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), bits) + i
-        )
-        covered = lambda at: F.aggregate(
-            F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3)))),
-            F.lit(0).cast("long"),
-            lambda total, x: total + x,
-        )
-        return let(let(F.sort_array(F.slice(hashed, 1, F.size(w) - 2)), places_of_repeats), covered)
+    none = F.lit(0).cast("long")
+
+    def places_of_repeats(windows: Column) -> Column:
+        same = lambda x, i: x["hash"] == F.get(windows, i)["hash"]
+        repeated = F.filter(windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
+        return F.sort_array(F.transform(repeated, lambda x: x["place"]))
+
+    def covered(places: Column) -> Column:
+        each = F.transform(places, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - x, F.lit(3))))
+        return F.aggregate(each, none, lambda total, x: total + x)
+
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("place")))
+        repeats = let(let(F.sort_array(placed), places_of_repeats), covered)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), none).otherwise(repeats)
+
+    def hashes(w: Column) -> Column:
+        return F.slice(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))), 1, F.size(w) - 2)
 
-    long_enough = lambda w: let(F.length(F.bin(F.size(w))), lambda bits: count(w, bits))
-    return let(words, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(long_enough(w)))
+    return let(words, lambda w: F.when(F.size(w) < 4, none).otherwise(let(hashes(w), count)))
 
 
 def text_statistics(text: Column) -> Column:
@@ -107,44 +115,67 @@ def _distance(values: list[Column]) -> Column:
     return sum((x * x for x in z[1:]), z[0] * z[0])
 
 
-def _estimate(core: DataFrame, scale: float) -> DataFrame:
-    """Centre and Cholesky factor of the covariance of every group's ``core`` texts."""
+def _beside(points: DataFrame, groups: DataFrame) -> DataFrame:
+    """``points`` with what ``groups`` says of their language and source, spread over salts."""
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return points.join(salted, ["lang", "source", "salt"])
+
+
+def _estimate(core: DataFrame) -> DataFrame:
+    """Centre, Cholesky factor of the covariance and ``det``, half its log determinant, per group and start."""
+    names = [*(f"m{i}" for i in VALUES), *(f"c{i}{j}" for i, j in PAIRS)]
+    terms = [*(F.col(f"x{i}") for i in VALUES), *(F.col(f"x{i}") * F.col(f"x{j}") for i, j in PAIRS)]
+    sums = lambda table, *by: table.groupBy(*by, "start").agg(F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in names))
+    group = core.groupBy("lang", "source", "start").agg(F.count("*").alias("n"), *(F.sum(t).alias(c) for t, c in zip(terms, names, strict=True)))
+    group = group.checkpoint()
+    lang = sums(group, "lang")
+    unknown = {f"c{i}{i}": F.lit(WIDE[i] ** 2) * PRIOR / (F.col("n") + PRIOR) for i in VALUES}
+    above = sums(lang).select("start", *((F.col(c) / F.col("n") + unknown.get(c, 0)).alias(f"above_{c}") for c in names))
+    shrunk = lambda c: (F.col(c) + PRIOR * F.col(f"above_{c}")) / (F.col("n") + PRIOR)
+    above = lang.join(above, "start").select("lang", "start", *(shrunk(c).alias(f"above_{c}") for c in names))
+    out = group.join(above, ["lang", "start"]).select("lang", "source", "start", *(shrunk(c).alias(c) for c in names))
     floors = list(FLOORS.values())
-    out = core.groupBy("group").agg(
-        *(F.avg(f"x{i}").alias(f"m{i}") for i in range(len(floors))),
-        *(F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in PAIRS),
-    )
-    for i, j in sorted(PAIRS, key=lambda p: (p[0], p[1])):
-        rest = F.col(f"c{i}{j}") * scale + (floors[i] ** 2 if i == j else 0)
+    for i, j in PAIRS:
+        rest = (F.col(f"c{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")) * CORE_SCALE + (floors[i] ** 2 if i == j else 0)
         for k in range(i):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         out = out.withColumn(f"l{j}{i}", F.sqrt(rest) if i == j else rest / F.col(f"l{i}{i}"))
-    return out.select("group", *(f"m{i}" for i in range(len(floors))), *(f"l{j}{i}" for i, j in PAIRS))
+    det = sum((F.log(f"l{i}{i}") for i in VALUES), F.lit(0.0))
+    return out.select("lang", "source", "start", det.alias("det"), *ESTIMATE)
 
 
 def robust_estimates(points: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate of every ``group``, over the columns x0, x1, ...
+    """Minimum-covariance-determinant estimate of every ``lang`` and ``source``, over the columns x0, x1, ...
 
-    ``points`` is read several times; give it from a table or a checkpoint.
+    ``points`` also has a ``salt`` below ``SALTS``. It is read several times; give it from a
+    table or a checkpoint.
     """
-    values = [F.col(f"x{i}") for i in range(len(FLOORS))]
-    start = points.groupBy("group").agg(*(F.percentile_approx(x, 0.5).alias(f"m{i}") for i, x in enumerate(values)))
-    for i, j in PAIRS:
-        start = start.withColumn(f"l{j}{i}", F.lit(list(FLOORS.values())[i] if i == j else 0.0))
-    estimate = start
-    for _ in range(STEPS):
-        at = points.join(estimate, "group").select("group", *values, _distance(values).alias("d2"))
-        edge = at.groupBy("group").agg(F.percentile_approx("d2", CORE).alias("edge"))
-        core = at.join(edge, "group").where("d2 <= edge")
-        estimate = _estimate(core, CORE_SCALE).checkpoint()
-    return estimate
+    group = ["lang", "source", "start"]
+    centres = points.groupBy("lang", "source").agg(*(F.percentile_approx(f"x{i}", list(STARTS)).alias(f"m{i}") for i in VALUES))
+    starts = F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start")
+    estimate = centres.select("*", starts).select(
+        *group,
+        F.lit(float("inf")).alias("det"),
+        *(F.get(f"m{i}", F.col("start")).alias(f"m{i}") for i in VALUES),
+        *(F.lit(list(FLOORS.values())[i] if i == j else 0.0).alias(f"l{j}{i}") for i, j in PAIRS),
+    )
+    estimate = estimate.checkpoint()
+    distance = _distance([F.col(f"x{i}") for i in VALUES])
+    for _ in range(MAX_STEPS):
+        edge = _beside(points, estimate).groupBy(group).agg(F.percentile_approx(distance, CORE).alias("edge"))
+        core = _beside(points, estimate.join(edge, group)).where(distance <= F.col("edge"))
+        before, estimate = estimate.select(*group, F.col("det").alias("before")), _estimate(core).checkpoint()
+        if estimate.join(before, group).where(F.col("before") - F.col("det") > LEAST_FALL).isEmpty():
+            break
+    best = F.min_by(F.struct(*ESTIMATE), F.struct("det", "start")).alias("best")
+    return estimate.groupBy("lang", "source").agg(best).select("lang", "source", "best.*")
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
     """Statistics and verdict for the texts of ``docs`` (id, text, language, source).
 
     Returns the id, the counts of ``text_statistics``, ``base_failed``, ``distance`` (null
-    where there is no estimate) and ``kept``.
+    for texts that fail the simple rules) and ``kept``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = docs.columns[0]
@@ -157,30 +188,20 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     stats = stats.select("id", "lang", "source", "s.*").select(
         "*",
         failed.alias("base_failed"),
+        F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"),
         F.log1p(F.col("word_chars") / words).alias("x0"),
         F.log1p(F.col("n_symbols") / words).alias("x1"),
         (F.col("n_repeat_words") / words).alias("x2"),
         F.log1p(F.col("n_capitals") / words).alias("x3"),
     )
     stats = stats.checkpoint()
-    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("size"))
-    shared = F.when(F.col("size") < MIN_GROUP, F.lit("")).otherwise(F.col("source"))
-    stats = stats.join(sizes.withColumn("group", F.concat_ws("\0", "lang", shared)), ["lang", "source"]).checkpoint()
-    judged = stats.where("not base_failed")
-    large = judged.groupBy("group").count().where(F.col("count") >= MIN_GROUP).select("group")
-    estimates = robust_estimates(judged.join(large, "group", "left_semi"))
-    values = [F.col(f"x{i}") for i in range(len(FLOORS))]
-    return stats.join(estimates, "group", "left").withColumn("d2", _distance(values)).select(
-        F.col("id").alias(key),
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        "base_failed",
-        F.when(~F.col("base_failed"), F.col("d2")).alias("distance"),
-        (~F.col("base_failed") & ~F.coalesce(F.col("d2") > CUTOFF, F.lit(False))).alias("kept"),
-    )
+    counts = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    passed = stats.where("not base_failed")
+    distance = _distance([F.col(f"x{i}") for i in VALUES])
+    judged = _beside(passed, robust_estimates(passed)).select(*counts, distance.alias("distance"))
+    judged = judged.unionByName(stats.where("base_failed").select(*counts), allowMissingColumns=True)
+    kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
+    return judged.select(F.col("id").alias(key), *counts[1:], "distance", kept.alias("kept"))
 
 
 def keep_good_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:

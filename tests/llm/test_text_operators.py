@@ -181,6 +181,29 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(120))
 
 
+def test_estimate_finds_the_tight_core_of_a_mixed_source(spark):
+    """A third of the points lie in a distant, wider cloud; a source of two texts leans on its language."""
+    rng = np.random.default_rng(4)
+    core, cloud = rng.normal(1, 0.1, (400, 4)), rng.normal(3, 0.4, (130, 4))
+    points = [("l", "big", i % quality.SALTS, *map(float, x)) for i, x in enumerate([*core, *cloud])]
+    points += [("l", "tiny", 0, 1.0, 1.0, 1.0, 1.1), ("l", "tiny", 1, 1.1, 1.0, 1.0, 1.0)]
+    schema = "lang string, source string, salt int, x0 double, x1 double, x2 double, x3 double"
+    found = {r.source: r for r in quality.robust_estimates(spark.createDataFrame(points, schema)).collect()}
+    for name, room in (("big", 0.1), ("tiny", 0.3)):
+        assert [found[name][f"m{i}"] for i in range(4)] == pytest.approx([1] * 4, abs=room)
+    lower = np.array([[found["big"][f"l{i}{j}"] if j <= i else 0 for j in range(4)] for i in range(4)])
+    distance = lambda x: (np.linalg.solve(lower, (x - 1).T) ** 2).sum(0)
+    assert (distance(core) < quality.CUTOFF).all() and (distance(cloud) > quality.CUTOFF).mean() > 0.95
+
+
+def test_small_languages_are_judged_by_themselves(spark):
+    """A language of three texts with much longer words than the rest is kept."""
+    texts = [("en", " ".join(f"w{(i * 7 + k * k) % 997}ab" for k in range(80))) for i in range(120)]
+    texts += [("de", " ".join(f"donaudampfschifffahrt{i}x{k}" for k in range(80))) for i in range(3)]
+    docs = spark.createDataFrame([(i, t, lang, "s") for i, (lang, t) in enumerate(texts)], "i long, t string, lang string, s string")
+    assert all(r.kept for r in quality.judge_texts(docs).collect())
+
+
 def test_personal_data_spans(spark):
     # Made-up identifiers.
     texts = ["a@b.cc_d@e.f 😀 1.2.3.4.5.6.7.8 300.1.1.1", "4111 1111 1111 1111, +1 (310) 555-4510.", "", None]
