@@ -9,24 +9,30 @@ at least ``LEAST_SEEDS`` different seeds and a score of ``TRUST`` or more mark t
 instances as personal data too.
 
 Everything is a DataFrame expression. The graph holds identifiers only, and its sums are
-combined before each shuffle, so a context may occur in any number of texts. Null and empty
-texts have no personal data. Spans are code points, end exclusive.
+combined before each shuffle, so a context may occur in any number of texts. Work grows in
+proportion to a text's length, however many identifiers it holds. Null and empty texts have no
+personal data. Rows that repeat an id get the context spans of all its texts, so texts that
+differ need ids of their own. Spans are code points, end exclusive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldstock.llm.quality import let
 from coldstock.session import ensure_checkpoint_dir
 
 # Leftmost matches. A match begins where a run of its characters does or where the last match
-# ended, which spares trying every place inside a run.
+# ended, which spares trying every place inside a run. Parts that repeat are written as runs of
+# single characters that go on while another part follows, as Java's repeated groups need stack
+# space for every repetition.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?=\.[A-Za-z0-9-])[A-Za-z0-9.-]*?(?!\.?[A-Za-z0-9-])",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": r"[0-9](?=[ -]?[0-9])[0-9 -]*?(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
@@ -34,27 +40,43 @@ LEARNED = "context"
 WORD = r"[^ \t-\r]"
 IDENTIFIER = rf"(?<!{WORD})[^ \t-\r0-9@]*+[0-9@]{WORD}*+"
 ROUNDS, LEAST_SEEDS, TRUST = 3, 3, 0.7
+BLOCK = 256
+FIRST_WORD = r"^[^\p{L}]*+(\p{L}++)"
+SECOND_WORD = r"^[^\p{L}]*+\p{L}++[^\p{L}]++(\p{L}++)"
+
+
+def running_totals(values: Column) -> Column:
+    """The sum of each value and all before it, in blocks, so that no long array is copied for each value."""
+
+    def plain(part: Column) -> Column:
+        step = lambda done, total: F.struct(total.alias("total"), F.concat(done["all"], F.array(total)).alias("all"))
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, start, lambda done, x: step(done, done["total"] + x))["all"]
+
+    def joined(blocks: Column) -> Column:
+        shift = lambda totals, i: F.coalesce(F.get(totals, i - 1), F.lit(0))
+        add = lambda totals: F.transform(blocks, lambda b, i: let(shift(totals, i), lambda s: F.transform(b, lambda x: x + s)))
+        return F.flatten(let(plain(F.transform(blocks, lambda b: F.element_at(b, -1))), add))
+
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))
+    return let(F.transform(starts, lambda at: plain(F.slice(values, at, F.lit(BLOCK)))), joined)
+
 
+def located(text: Column, pattern: str, beside: Callable[[Column, Column], Column] | None = None) -> Column:
+    """All matches with their places: an array of (start, end, match), null if there are none.
 
-def located(text: Column, pattern: str) -> Column:
-    """All matches with their places: an array of (start, end, match, before, after)."""
+    ``beside`` makes a fourth field, ``beside``, of the texts between a match and its neighbours.
+    """
 
     def places(found: Column, between: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(between[i])
-            end = start + F.length(found[i])
-            one = F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                found[i].alias("match"),
-                F.right(between[i], F.lit(100)).alias("before"),
-                F.left(F.get(between, i + 1), F.lit(100)).alias("after"),
-            )
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-        kind = "array<struct<start:int,end:int,match:string,before:string,after:string>>"
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step)["out"]
+        def one(ends: Column, x: Column, i: Column) -> Column:
+            fields = [(ends[i] - F.length(x)).alias("start"), ends[i].alias("end"), x.alias("match")]
+            if beside:
+                fields.append(beside(between[i], F.get(between, i + 1)).alias("beside"))
+            return F.struct(*fields)
+
+        steps = F.transform(found, lambda x, i: F.length(between[i]) + F.length(x))
+        return let(let(steps, running_totals), lambda ends: F.transform(found, lambda x, i: one(ends, x, i)))
 
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.split(text, pattern)
@@ -98,16 +120,31 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def _contexts(x: Column) -> Column:
+def _contexts(before: Column, after: Column) -> Column:
     """The two words before an identifier, and the words on either side of it."""
-    words = lambda text: F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
-    before, after = words(x["before"]), words(x["after"])
-    left = F.try_element_at(before, F.lit(-1))
-    pair = F.concat(F.lit("< "), F.try_element_at(before, F.lit(-2)), F.lit(" "), left)
-    around = F.concat(left, F.lit(" _ "), F.try_element_at(after, F.lit(1)))
+    word = lambda text, which: F.nullif(F.regexp_extract(text, which, 1), F.lit(""))
+    back = lambda which: F.reverse(word(F.reverse(F.lower(before)), which))
+    pair = F.concat(F.lit("< "), back(SECOND_WORD), F.lit(" "), back(FIRST_WORD))
+    around = F.concat(back(FIRST_WORD), F.lit(" _ "), word(F.lower(after), FIRST_WORD))
     return F.array_compact(F.array(pair, around))
 
 
+def _identifiers(found: DataFrame) -> DataFrame:
+    """One row per identifier of ``found`` (id, base, words); ``seed`` tells whether a span of ``base`` overlaps it.
+
+    In the order of where spans begin and identifiers end, an identifier is overlapped if a span
+    before it reaches beyond its start.
+    """
+    kind = "struct<at:int,span:int,reach:int,word:struct<start:int,end:int,match:string,beside:array<string>>>"
+    spans = F.transform("base", lambda s: F.struct(s["start"], F.lit(1), s["end"], F.lit(None)).cast(kind))
+    words = F.transform("words", lambda w: F.struct(w["end"], F.lit(0), F.lit(None), w).cast(kind))
+    rows = found.where("words is not null").select("id", F.explode(F.concat(spans, words)).alias("x")).select("id", "x.*")
+    so_far = Window.partitionBy("id").orderBy("at", "span").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("reach", F.max("reach").over(so_far)).where("span = 0")
+    seed = F.coalesce(F.col("reach") > F.col("word.start"), F.lit(False))
+    return rows.select("id", "word.start", "word.end", F.lower("word.match").alias("instance"), seed.alias("seed"), "word.beside")
+
+
 def trusted_contexts(graph: DataFrame) -> DataFrame:
     """Contexts that mark personal data, from a graph of (context, instance, seed)."""
     edges = graph.groupBy("context", "instance").agg(F.max("seed").alias("seed")).checkpoint()
@@ -131,17 +168,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     key = docs.columns[0]
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.toDF("id", "text").select("id", _spans(text).alias("base"), located(text, IDENTIFIER).alias("words"))
-    found = found.checkpoint()
-    words = found.select("id", "base", F.explode("words").alias("w")).select(
-        "id",
-        F.col("w.start").alias("start"),
-        F.col("w.end").alias("end"),
-        F.lower("w.match").alias("instance"),
-        F.exists("base", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))).alias("seed"),
-        F.explode(_contexts(F.col("w"))).alias("context"),
-    )
-    words = words.checkpoint()
+    words = located(text, IDENTIFIER, _contexts)
+    found = docs.toDF("id", "text").select("id", _spans(text).alias("base"), words.alias("words")).checkpoint()
+    words = _identifiers(found).withColumn("context", F.explode("beside")).drop("beside").checkpoint()
     more = words.where("not seed").join(trusted_contexts(words), "context", "left_semi")
     span = F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end")
     more = more.groupBy("id").agg(F.collect_set(span).alias("more"))

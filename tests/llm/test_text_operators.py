@@ -213,6 +213,57 @@ def test_personal_data_spans(spark):
     assert found[2] == found[3] == (0, 0, 0, 0, "", "")
 
 
+def _plain_personal_data(text: str) -> tuple:
+    """Spans by Python's own patterns, one kind after the other."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind: str, match: str) -> bool:
+        digits = [int(d) for d in re.sub("[^0-9]", "", match)]
+        if kind == "ip":
+            return max(map(int, match.split("."))) <= 255
+        if kind == "phone":
+            return 9 <= len(digits) <= 15
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1]))
+        return kind == "email" or 12 <= len(digits) <= 19 and luhn % 10 == 0
+
+    found = [(m.start(), n, k, m.end()) for n, (k, p) in enumerate(patterns.items()) for m in re.finditer(p, text) if valid(k, m[0])]
+    counts = Counter(k for _, _, k, _ in found)
+    return *(counts[k] for k in patterns), ",".join(f"{k}:{a}:{b}" for a, _, k, b in sorted(found))
+
+
+def test_patterns_of_personal_data_equal_plain_ones(spark):
+    """Made-up identifiers and pieces of them in random order."""
+    rng = np.random.default_rng(8)
+    parts = ["a", "b-1", "@", "@x", ".", "..", "-", " ", " ", "+", "(", ")", "7", "42", "255", "256", "4111 1111 1111 1111", "é", "😀"]
+    parts += ["1.2.3.4", "+1 310 555", "user@mail.example", "\n", "5500-0000-0000-0004", "%", "_"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 40))) for _ in range(3000)]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "i long, t string")))
+    assert {i: x[:5] for i, x in found.items()} == {i: _plain_personal_data(t) for i, t in enumerate(texts)}
+
+
+def test_very_long_texts_of_identifiers(spark):
+    """Tens of thousands of made-up identifiers in one text, and matches of any length."""
+    texts = ["mail user7@mail.example now " * 50_000, "1 " * 300_000, f"a@b{'.c' * 300_000}", "9" * 600_000, f"say {'x' * 500} 12a"]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "i long, t string")))
+    assert found[0][0] == 50_000 and found[0][4].endswith(f"email:{28 * 49_999 + 5}:{28 * 49_999 + 23}")
+    assert found[1][:5] == found[3][:5] == found[4][:5] == (0, 0, 0, 0, "")
+    assert found[2][:5] == (1, 0, 0, 0, "email:0:600003")
+
+
+def test_identifiers_in_spans_are_seeds(spark):
+    spans, words = [(2, 0, 9), (20, 1, 22)], [(0, 2), (2, 9), (8, 12), (9, 12), (18, 20), (18, 21)]
+    row = (1, spans, [(a, b, "7", ["c"]) for a, b in words])
+    word = "struct<start:int,end:int,match:string,beside:array<string>>"
+    found = spark.createDataFrame([row], f"id long, base array<struct<start:int,kind:int,end:int>>, words array<{word}>")
+    seeds = {(r.start, r.end): r.seed for r in personal_data._identifiers(found).collect()}
+    assert seeds == {(a, b): any(x < b and y > a for x, _, y in spans) for a, b in words}
+
+
 def test_contexts_of_known_identifiers_reveal_others(spark):
     # Made-up people and addresses; the last three are written in a way that no pattern knows.
     known = [f"please write to the desk of user{i}@mail.example about it" for i in range(20)]
