@@ -301,6 +301,15 @@ def fefo_breaches(spark: SparkSession, root: str) -> DataFrame:
     return movements.fefo_breaches(_depot(spark, root).lines)
 
 
+def recall_register(spark: SparkSession, root: str) -> DataFrame:
+    """Write the register of lots at the depot and return the written table."""
+    from coldstock.sinks import warehouse as W
+
+    path = f"{_warehouse(spark, 'recall_register').root}/recall_register"
+    W.write_recall_register(movements.recall_register(_depot(spark, root).lines), path)
+    return spark.read.parquet(path)
+
+
 def report_correction_diff(spark: SparkSession, root: str) -> DataFrame:
     return _depot(spark, root).corrections
 

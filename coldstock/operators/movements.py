@@ -109,6 +109,36 @@ def fefo_breaches(fact: DataFrame) -> DataFrame:
     ).filter("infracciones > 0").select(*product, "salidas", "infracciones", "caducidad_pendiente")
 
 
+def recall_register(fact: DataFrame) -> DataFrame:
+    """Every lot with its customer: pallets received and dispatched, the last departure, and where the rest stand.
+
+    A recall starts from a lot number and needs to know at once which pallets to block and who
+    already got some. Counts only show net changes: a lot's falls from one cut-off to the next are
+    dispatches, and what was received is those and the stock. Lines without a lot are left out.
+    """
+    lot = ("cliente_key", "producto_key", "lote")
+    counted = shared(fact.groupBy("fecha_corte", *lot, "almacen", "ubicacion_key").agg(F.count(F.lit(1)).alias("pallets")))
+    following = F.lead("fecha_corte").over(Window.orderBy("fecha_corte"))
+    # One row per cut-off; the last one has none after it.
+    dates = F.broadcast(counted.select("fecha_corte").distinct().withColumn("siguiente", following))
+    latest = F.col("siguiente").isNull()
+    place = F.when(latest, F.struct("almacen", "ubicacion_key", "pallets"))
+    held = counted.filter(F.col("lote").isNotNull()).join(dates, "fecha_corte").groupBy("fecha_corte", "siguiente", *lot).agg(
+        F.sum("pallets").alias("n"), F.collect_list(place).alias("lugares")
+    )
+    of_lot = Window.partitionBy(*lot).orderBy("fecha_corte")
+    stays = F.when(F.lead("fecha_corte").over(of_lot) == F.col("siguiente"), F.lead("n").over(of_lot))
+    left = F.when(latest, 0).otherwise(F.greatest(F.col("n") - F.coalesce(stays, F.lit(0)), F.lit(0)))
+    return held.withColumn("left", left).groupBy(*lot).agg(
+        F.sum("left").alias("despachados"),
+        F.coalesce(F.sum(F.when(latest, F.col("n"))), F.lit(0)).alias("en_stock"),
+        F.max(F.when(F.col("left") > 0, F.col("siguiente"))).alias("ultima_salida"),
+        F.sort_array(F.flatten(F.collect_list("lugares"))).alias("lugares"),
+    ).select(
+        *lot, (F.col("en_stock") + F.col("despachados")).alias("recibidos"), "despachados", "en_stock", "ultima_salida", "lugares"
+    )
+
+
 def customer_storage_days(fact: DataFrame) -> DataFrame:
     """Pallet-days and tonne-days of each customer per calendar month, to invoice storage.
 

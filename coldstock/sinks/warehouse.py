@@ -65,10 +65,17 @@ def write_fact_partitions(fact: DataFrame, path: str) -> None:
 
     Rows arrive hash-partitioned by (report, bucket) from the numbering step,
     and a report has one cut-off, so a task writes one folder per report it holds.
+
+    Files are sorted by customer and product and carry Bloom filters on the lot, so a search for
+    any of the three skips the parts of the history that can't hold it. The sort is the one that
+    writing partitions needs anyway.
     """
     (
         fact.select(*schemas.FACT_NAMES)
+        .sortWithinPartitions("fecha_corte", "cliente_key", "producto_key")
         .write.mode("overwrite")
+        .option("parquet.bloom.filter.enabled#lote", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fecha_corte")
         .parquet(path)
@@ -93,6 +100,22 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
+def write_recall_register(register: DataFrame, path: str) -> None:
+    """Write the register of lots in the order of their numbers, replacing the old one.
+
+    A search for one lot then reads the few pages that can hold it. Products and customers take
+    part in the order, so that a lot number which everyone uses doesn't end up in one task.
+    """
+    order = ("lote", "producto_key", "cliente_key")
+    (
+        register.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("parquet.page.row.count.limit", 1000)
+        .parquet(path)
+    )
+
+
 def rebuild_dimensions(fact: DataFrame, capacity: DataFrame, wh: Warehouse,
                        rules: R.Rules = R.DEFAULT_RULES) -> dict[str, str]:
     """Rebuild the four dimensions from the whole fact and write them, replacing old ones."""
