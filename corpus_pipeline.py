@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, root)``, works on all that its predecessor kept, and
 returns a DataFrame. ``run`` writes what a stage returns as Parquet and gives the next
 stage the table read back, so a stage is never computed twice.
+
+Null and empty texts have no words, so the quality rules drop them; the later stages pass them on
+as they are, with no tokens. Rows that repeat an id and its text are treated alike: all stay or
+all go.
 """
 
 from __future__ import annotations
