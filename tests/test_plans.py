@@ -7,7 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from coldstock import jobs
+from coldstock.operators import cleaning, fact
 from coldstock.sinks import warehouse as W
+from coldstock.sources import tables
 
 
 def plan_text(df) -> str:
@@ -20,6 +22,15 @@ def test_fact_build_runs_no_python(spark, tiny):
     assert "PythonUDF" not in text
 
 
+def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, tiny, capsys):
+    """The JVM interprets methods of more than 8,000 bytes instead of compiling them."""
+    rows = tables.report_rows(spark, tiny).withColumn("fecha_corte", F.current_date())
+    lines = cleaning.clean_lines(rows).withColumn("source_row_num", F.col("sheet_row"))
+    fact.add_keys(lines).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_line_numbering_window_is_partitioned_by_report_and_bucket(spark, tiny):
     text = jobs.fact_snapshot_build(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in text.splitlines() if "Window [" in line]
