@@ -31,6 +31,14 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, tiny, capsys
     assert sizes and max(sizes) < 8000
 
 
+def test_review_export_cleans_each_line_once(spark, tiny):
+    """Finding the ranges reads the rows twice, so the lines are cleaned after they are placed."""
+    rows = W.in_sheet_order(jobs.batch(spark, tiny).stored.stamped_rows)
+    text = plan_text(cleaning.clean_lines(rows))
+    cleaned, placed = text.index(" AS presentacion#"), text.index("rangepartitioning(fecha_corte")
+    assert cleaned < placed
+
+
 def test_line_numbering_window_is_partitioned_by_report_and_bucket(spark, tiny):
     text = jobs.fact_snapshot_build(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in text.splitlines() if "Window [" in line]
