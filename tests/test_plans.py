@@ -39,6 +39,12 @@ def test_review_export_cleans_each_line_once(spark, tiny):
     assert cleaned < placed
 
 
+def test_comparing_warehouses_reads_each_table_once(spark, tiny):
+    compared = jobs.interrupted_load_recovery(spark, tiny)
+    assert plan_text(compared).count("FileScan parquet") == 2 * (1 + len(W.DIMENSION_TABLES))
+    assert all(r.iguales and r.filas == r.filas_referencia for r in compared.collect())
+
+
 def test_line_numbering_window_is_partitioned_by_report_and_bucket(spark, tiny):
     text = jobs.fact_snapshot_build(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in text.splitlines() if "Window [" in line]
