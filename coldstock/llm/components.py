@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from coldstock.session import ensure_checkpoint_dir
 
+# Links that a task takes: a small table doesn't need as many tasks and files as the texts it came from.
+TASK_LINKS = 50_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b) with the smallest node it can reach: (node, component).
@@ -18,17 +21,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     both = lambda x: x.select("a", "b").union(x.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    tasks = 1 + links.count() // TASK_LINKS
     total = None
     while True:
         # every larger neighbour moves to the smallest neighbour
-        near = both(links)
+        near = both(links).coalesce(tasks)
         least = near.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # then every smaller neighbour, and the node itself
-        large = large.where("a <> b").distinct().checkpoint()
+        large = large.where("a <> b").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
-        links = small.where("a <> b").distinct().checkpoint()
+        links = small.where("a <> b").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == total:
             break

@@ -9,9 +9,10 @@ mostly its own is listed nowhere. The inverted lists give candidate pairs, the j
 of a pair estimates its similarity, and those near the threshold or above are confirmed on
 the full sets. Links join classes into components.
 
-Each list first pairs its members with the one next to them, in an order of the list's own,
+Each list first pairs its members with the one next to them, in an order that all lists share,
 and with its hub: the member that shares its values with most other texts, as an original
-does among its edited copies. The pairs thus grow with the lists, not with their squares.
+does among its edited copies. Members that meet in many lists are thus mostly paired with the
+same few others, and the pairs grow with the texts, not with the squares of the lists.
 Classes that are joined by then need no more links. Members of a list that are still apart are
 compared by their full sets next: a similar pair must share one of the rarest values of both, so
 texts that only have a common passage are not paired, and no link between components is lost.
@@ -104,6 +105,14 @@ def _listed(classes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _first_pairs(listed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each list's members (value, id, hub) with the one next to them and with the hub."""
+    order = Window.partitionBy("value").orderBy(F.xxhash64("id"), "id")
+    beside = listed.withColumn("next", F.lead("id").over(order))
+    near = beside.select("id", F.explode(F.array("next", "hub")).alias("other")).where("id <> other")
+    return near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _rare_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of ``sets`` (id, set, component) that may reach the threshold, from different components.
 
@@ -188,10 +197,7 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, threshold: floa
         F.count("*").alias("length"), F.max_by("id", F.struct("common", "id")).alias("hub")
     )
     listed = listed.join(lists.where("length > 1"), "value")
-    order = Window.partitionBy("value").orderBy(F.xxhash64("value", "id"), "id")
-    beside = listed.withColumn("next", F.lead("id").over(order))
-    near = beside.select("id", F.explode(F.array("next", "hub")).alias("other")).where("id <> other")
-    pairs = near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().checkpoint()
+    pairs = _first_pairs(listed).checkpoint()
     long = listed.where("length > 2")
 
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(long.select("id")).distinct()
@@ -207,7 +213,8 @@ def near_duplicate_components(docs: DataFrame, shingle: int = 5, threshold: floa
     rest = rest.join(pairs, ["a", "b"], "left_anti").checkpoint()
     more = _similar(rest, small, sets, threshold).checkpoint()
     if not more.isEmpty():
-        joined = connected_components(links.union(more)).checkpoint()
+        stars = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = connected_components(stars.union(more)).checkpoint()
 
     classes = classes.join(joined, classes.id == joined.node, "left").select(
         "digest", F.coalesce("component", "id").alias("component")

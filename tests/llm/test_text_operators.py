@@ -20,6 +20,7 @@ from coldstock.llm import (
     secrets,
     suffix_dedup,
 )
+from coldstock.llm.components import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 SENTENCES = [f"the {a} of {b} is {i} near {c}" for i, (a, b, c) in enumerate(zip("abcdefghij", "klmnopqrst", "uvwxyzabcd", strict=True))]
@@ -357,3 +358,11 @@ def test_empty_tables(spark, docs):
     ):
         assert result.isEmpty()
     assert by_id(decontamination.find_contamination(docs, items))[4][1] == 0
+
+
+def test_texts_that_share_many_lists_are_paired_with_few_others(spark):
+    members, values = 200, 50
+    listed = spark.range(members * values).selectExpr(f"id % {members} AS id", f"id div {members} AS value", "0L AS hub")
+    pairs = near_duplicates._first_pairs(listed)
+    assert pairs.count() <= 2 * members
+    assert connected_components(pairs).where("component = 0").count() == members
