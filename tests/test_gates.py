@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from builders import landing, listing_row, raw_row
+from coldstock import schemas
+from coldstock.operators.quality import duplicate_stock_lines
 from coldstock.plans.batch import ReportBatch
 from coldstock.rules import REQUIRED_HEADERS
 
@@ -131,3 +134,17 @@ def test_only_a_time_of_day_may_follow_a_date(spark):
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
     found = [r.d and str(r.d) for r in rows.select("i", update_date("c").alias("d")).orderBy("i").collect()]
     assert found == [None] + ["2026-03-11"] * 4
+
+
+def test_repeated_lines_are_found_without_shuffling_their_cells(spark):
+    cells = [
+        {"codigo": "A", "empresa": "x", "lote": None}, {"codigo": "A", "empresa": "x", "lote": None},
+        {"codigo": "A", "empresa": "x", "lote": ""}, {"codigo": "A", "empresa": None, "almacen_raw": "x"},
+        {"codigo": None, "empresa": "ab", "almacen_raw": "c"}, {"codigo": None, "empresa": "a", "almacen_raw": "bc"},
+        {"codigo": None, "empresa": "a", "almacen_raw": "bc"}, {"codigo": "A", "empresa": "x "},
+    ]
+    rows = spark.createDataFrame([raw_row("r.xlsx", n, **c) for n, c in enumerate(cells, 2)], schemas.RAW_ROWS)
+    found = duplicate_stock_lines(rows)
+    assert sorted(map(tuple, found.collect())) == [("r.xlsx", 2, 2, "A"), ("r.xlsx", 7, 2, None)]
+    dealt = re.findall(r"hashpartitioning\((.*)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not any("almacen_raw" in keys for keys in dealt)
