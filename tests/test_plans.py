@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from coldstock import jobs
+from coldstock.functions.text import number, strip
 from coldstock.operators import cleaning, fact
 from coldstock.sinks import warehouse as W
 from coldstock.sources import tables
@@ -31,6 +32,21 @@ def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, tiny, capsys
     assert sizes and max(sizes) < 8000
 
 
+def test_gate_statistics_are_compiled(spark, tiny):
+    """Functions of array elements are interpreted, so no line's numbers are parsed in one."""
+    assert "lambdafunction" not in plan_text(jobs.batch(spark, tiny).buckets)
+
+
+def test_white_space_around_texts_and_numbers(spark):
+    """No-break and ideographic spaces count; texts with visible ends stay as they are."""
+    cells = ["a b", "\u00a0 a b\u3000", "ñ", " é\t", "", " \u2009", None]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r[0] for r in rows.select(strip("c")).collect()] == ["a b", "a b", "ñ", "é", "", "", None]
+    cells = ["12", "\u00a01.5e1\n", " -.5\u3000", "1 2", "1,5", "inf", "5d", "", None]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r[0] for r in rows.select(number("c")).collect()] == [12.0, 15.0, -0.5, None, None, None, None, None, None]
+
+
 def test_review_export_cleans_each_line_once(spark, tiny):
     """Finding the ranges reads the rows twice, so the lines are cleaned after they are placed."""
     rows = W.in_sheet_order(jobs.batch(spark, tiny).stored.stamped_rows)
