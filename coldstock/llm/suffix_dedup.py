@@ -11,7 +11,7 @@ however many copies there are. What is left are the runs at the edge of repeated
 which share a minimiser but differ somewhere. One of each kind goes to a task, where those that
 differ from all others on both sides of the minimiser are left out. The rest is put in shards.
 Each shard is sorted by itself into its Burrows-Wheeler transform. The shards are then merged
-by refining their interleave: one pass over the transforms for every two bytes of the common
+by refining their interleave: one pass over the transforms for every eight bytes of the common
 prefix, without sorting suffixes anew. In the end, suffixes with a common prefix of ``size``
 bytes form an interval, and intervals of two or more are the repeated strings.
 
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,9 @@ from coldstock.session import new_run_folder
 SHORT = 32
 SHARD_BYTES = 1 << 20
 GROUP_BYTES = 2 << 20
-# UTF-8 has no byte above 244; with a terminator, a pair of symbols fits into 16 bits.
+# UTF-8 has no byte above 244; with a terminator, a block of eight symbols fits into 64 bits.
 SYMBOLS = 246
+BLOCK = 8
 RUNS = "least long, digest long, inner boolean, id long, start long, length long"
 
 
@@ -90,29 +92,51 @@ def _runs(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 # --- Burrows-Wheeler transforms --------------------------------------------------------
 
 
+def _order(numbers: np.ndarray) -> np.ndarray:
+    """The stable order of numbers below 2**32. Sorting whole numbers is much faster in numpy than ``argsort``."""
+    keys = numbers.astype(np.uint64) << np.uint64(32) | np.arange(len(numbers), dtype=np.uint64)
+    keys.sort()
+    return keys.astype(np.uint32)
+
+
+def _ranks(numbers: np.ndarray) -> np.ndarray:
+    """The rank of each number among the distinct ones, from 0."""
+    bits = np.uint64(len(numbers).bit_length())
+    if int(numbers.max()).bit_length() + int(bits) > 64:
+        return np.unique(numbers, return_inverse=True)[1].astype(np.uint64)
+    keys = numbers << bits | np.arange(len(numbers), dtype=np.uint64)
+    keys.sort()
+    at = keys & ((np.uint64(1) << bits) - np.uint64(1))
+    keys >>= bits
+    ranks = np.zeros(len(keys), np.uint64)
+    ranks[at[1:]] = np.cumsum(keys[1:] != keys[:-1])
+    return ranks
+
+
 def transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of the strings, sorted by their first ``depth`` bytes, and what stands before each.
 
-    That is the symbol before it, or the pair of symbols if ``depth`` is even.
+    That is a block of as many symbols as one step of :func:`merge` takes, packed into a number.
 
     Each string closes with a terminator, symbol 0, which also stands before its first byte.
     """
     length = np.array([len(s) + 1 for s in strings])
-    symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
+    symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint64) + np.uint64(1)
     end = np.cumsum(length)
     symbols[end - 1] = 0
     begin = np.repeat(end - length, length)
     place, length = np.arange(len(symbols)) - begin, np.repeat(length, length)
-    rank, reach = symbols.astype(np.int64), 1
+    width, reach, block = gcd(depth, BLOCK), 1, symbols
+    while reach < width:
+        block = block * np.uint64(SYMBOLS**reach) + block[begin + (place + reach) % length]
+        reach *= 2
+    rank = _ranks(block)
     while reach < depth:
         after = rank[begin + (place + reach) % length]
-        _, rank = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)
+        rank = _ranks(rank * (rank.max() + np.uint64(1)) + after)
         reach *= 2
-    order = np.argsort(rank, kind="stable")
-    before = symbols[begin + (place - 1) % length]
-    if depth % 2 == 0:
-        before = symbols[begin + (place - 2) % length] * np.uint16(SYMBOLS) + before
-    return order, before[order]
+    order = _order(rank)
+    return order, block[begin + (place - width) % length][order]
 
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,12 +147,13 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
     interval = np.zeros(len(shard), np.int32)
-    own, symbols = np.concatenate(transforms), np.empty(len(shard), np.uint16)
-    for _ in range(depth if depth % 2 else depth // 2):
-        symbols[np.argsort(shard, kind="stable")] = own
-        order = np.argsort(symbols, kind="stable")
-        shard, before, symbols_now = shard[order], interval[order], symbols[order]
-        new = (symbols_now[1:] != symbols_now[:-1]) | (before[1:] != before[:-1])
+    own = _ranks(np.concatenate(transforms)).astype(np.uint32)
+    blocks = np.empty(len(shard), np.uint32)
+    for _ in range(depth // gcd(depth, BLOCK)):
+        blocks[_order(shard)] = own
+        order = _order(blocks)
+        shard, before, blocks_now = shard[order], interval[order], blocks[order]
+        new = (blocks_now[1:] != blocks_now[:-1]) | (before[1:] != before[:-1])
         interval[0] = 0
         np.cumsum(new, dtype=np.int32, out=interval[1:])
     return shard, interval

@@ -106,7 +106,7 @@ def test_repeated_byte_strings(spark, monkeypatch, texts):
         assert found[i] == (len(b), len(gone), spans, bytes(x for k, x in enumerate(b) if k not in gone))
 
 
-@pytest.mark.parametrize("size", [5, 6])
+@pytest.mark.parametrize("size", [5, 6, 8, 12])
 def test_merged_transforms_sort_like_one(monkeypatch, size):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 40)
     strings = [b"banana bandana", b"ananas", b"banana band", b"xyz" * 9]
@@ -117,6 +117,16 @@ def test_merged_transforms_sort_like_one(monkeypatch, size):
     assert [x.tolist() for x in found] == expected
 
 
+def test_merge_takes_eight_bytes_a_pass(monkeypatch):
+    sorts, order = [], suffix_dedup._order
+    monkeypatch.setattr(suffix_dedup, "_order", lambda x: sorts.append(len(x)) or order(x))
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 300)
+    strings = [b"0123456789" * 21 + bytes([x]) * 30 for x in b"abcabc"]
+    found = suffix_dedup.repeated_starts(strings, [41] * 6, 200)
+    assert all(x.all() for x in found)
+    assert sorts.count(6 * 241) == 2 * 25
+
+
 def test_near_duplicates_form_components(docs):
     found = by_id(near_duplicates.near_duplicate_components(docs, shingle=4))
     assert [found[i][1] for i in (4, 5, 6, 9)] == [4, 4, 4, 4]
