@@ -136,6 +136,18 @@ def test_only_a_time_of_day_may_follow_a_date(spark):
     assert found == [None] + ["2026-03-11"] * 4
 
 
+def test_dates_are_turned_round_without_a_date_format(spark):
+    from coldstock.functions.dates import day_first_date, update_date
+
+    cells = ["2026-3-11", "31/02/2026", "5/1/2026", "13/12/2026", "12/13/2026", "5-1-2026", "5/1-2026", "5/1/26", "x"]
+    rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    found = rows.select("i", day_first_date("c").cast("string").alias("d"), update_date("c").cast("string").alias("u"))
+    days, updates = zip(*[(r.d, r.u) for r in found.orderBy("i").collect()], strict=True)
+    assert days == (None, None, "2026-01-05", "2026-12-13", None, "2026-01-05", None, None, None)
+    assert updates == (None, None, "2026-05-01", "2026-12-13", "2026-12-13", None, None, None, None)
+    assert "gettimestamp" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_lines_are_found_without_shuffling_their_cells(spark):
     cells = [
         {"codigo": "A", "empresa": "x", "lote": None}, {"codigo": "A", "empresa": "x", "lote": None},
